@@ -148,8 +148,8 @@ def ordered(rules: list[MappingRule]) -> list[MappingRule]:
     return [r for r in rules if r.match_type == "glob"] + [r for r in rules if r.match_type != "glob"]
 
 
-def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
-    """(name, metric_type, metric, labels, matched) for each distinct (name, metric_type) row."""
+def mapping_columns(rules: list[MappingRule]) -> tuple[Column, Column, Column]:
+    """(metric, labels, matched) expressions over ``name`` and ``metric_type`` columns."""
     name, mtype = F.col("name"), F.col("metric_type")
     rules = ordered(rules)
     idx = None
@@ -158,7 +158,6 @@ def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
         if r.metric_type is not None:
             cond = cond & (mtype == TYPE_CODES[r.metric_type])
         idx = F.when(cond, F.lit(i)) if idx is None else idx.when(cond, F.lit(i))
-    with_idx = pairs.select("name", "metric_type").distinct().withColumn("_rule", idx)
     metric_expr = F.regexp_replace(name, "[^A-Za-z0-9_]", "_")
     label_expr = F.create_map().cast("map<string,string>")
     for i, r in enumerate(rules):
@@ -168,14 +167,18 @@ def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
             lm = F.create_map(*[x for k, v in r.labels.items() for x in (F.lit(k), expand(v, name, p, g))])
         else:
             lm = F.create_map().cast("map<string,string>")
-        metric_expr = F.when(F.col("_rule") == i, m).otherwise(metric_expr)
-        label_expr = F.when(F.col("_rule") == i, lm).otherwise(label_expr)
-    return with_idx.select(
-        "name",
-        "metric_type",
-        metric_expr.alias("metric"),
-        label_expr.alias("labels"),
-        F.col("_rule").isNotNull().alias("matched"),
+        metric_expr = F.when(idx == i, m).otherwise(metric_expr)
+        label_expr = F.when(idx == i, lm).otherwise(label_expr)
+    return metric_expr, label_expr, idx.isNotNull()
+
+
+def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
+    """(name, metric_type, metric, labels, matched) for each distinct (name, metric_type) row."""
+    metric_expr, label_expr, matched = mapping_columns(rules)
+    return (
+        pairs.select("name", "metric_type")
+        .distinct()
+        .select("name", "metric_type", metric_expr.alias("metric"), label_expr.alias("labels"), matched.alias("matched"))
     )
 
 
