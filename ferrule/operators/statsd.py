@@ -148,38 +148,47 @@ def ordered(rules: list[MappingRule]) -> list[MappingRule]:
     return [r for r in rules if r.match_type == "glob"] + [r for r in rules if r.match_type != "glob"]
 
 
-def mapping_columns(rules: list[MappingRule]) -> tuple[Column, Column, Column]:
-    """(metric, labels, matched) expressions over ``name`` and ``metric_type`` columns."""
+def rule_index(rules: list[MappingRule]) -> Column:
+    """Position of the first rule (glob rules first) matching ``name``/``metric_type``, NULL if none."""
     name, mtype = F.col("name"), F.col("metric_type")
-    rules = ordered(rules)
     idx = None
-    for i, r in enumerate(rules):
+    for i, r in enumerate(ordered(rules)):
         cond = name.rlike(r.pattern())
         if r.metric_type is not None:
             cond = cond & (mtype == TYPE_CODES[r.metric_type])
         idx = F.when(cond, F.lit(i)) if idx is None else idx.when(cond, F.lit(i))
+    return idx
+
+
+def rule_outputs(rules: list[MappingRule], rule_col: str = "_rule") -> tuple[Column, Column, Column]:
+    """(metric, labels, matched) from the rule index column and ``name``."""
+    name, rule = F.col("name"), F.col(rule_col)
     metric_expr = F.regexp_replace(name, "[^A-Za-z0-9_]", "_")
     label_expr = F.create_map().cast("map<string,string>")
-    for i, r in enumerate(rules):
+    for i, r in enumerate(ordered(rules)):
         p, g = r.pattern(), r.groups()
         m = expand(r.name, name, p, g)
         if r.labels:
             lm = F.create_map(*[x for k, v in r.labels.items() for x in (F.lit(k), expand(v, name, p, g))])
         else:
             lm = F.create_map().cast("map<string,string>")
-        metric_expr = F.when(idx == i, m).otherwise(metric_expr)
-        label_expr = F.when(idx == i, lm).otherwise(label_expr)
-    return metric_expr, label_expr, idx.isNotNull()
+        metric_expr = F.when(rule == i, m).otherwise(metric_expr)
+        label_expr = F.when(rule == i, lm).otherwise(label_expr)
+    return metric_expr, label_expr, rule.isNotNull()
+
+
+def apply_mapping(df: DataFrame, rules: list[MappingRule]) -> DataFrame:
+    """``df`` with metric, labels and matched added; the rule match is evaluated once per row."""
+    metric_expr, label_expr, matched = rule_outputs(rules)
+    with_rule = df.withColumn("_rule", rule_index(rules))
+    return with_rule.select(
+        *df.columns, metric_expr.alias("metric"), label_expr.alias("labels"), matched.alias("matched")
+    )
 
 
 def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
     """(name, metric_type, metric, labels, matched) for each distinct (name, metric_type) row."""
-    metric_expr, label_expr, matched = mapping_columns(rules)
-    return (
-        pairs.select("name", "metric_type")
-        .distinct()
-        .select("name", "metric_type", metric_expr.alias("metric"), label_expr.alias("labels"), matched.alias("matched"))
-    )
+    return apply_mapping(pairs.select("name", "metric_type").distinct(), rules)
 
 
 def mapped_events(events: DataFrame, rules: list[MappingRule]) -> DataFrame:

@@ -43,11 +43,12 @@ def start_metric_rollup(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window StatsD values per series: weighted counter sums, last gauges, timer count and sum."""
-    metric, labels, _ = SD.mapping_columns(rules)
-    mapped = events.select(
-        F.col("ts").cast("timestamp").alias("ts"), "metric_type", "value", "sample_rate",
-        metric.alias("metric"), label_key(labels).alias("lkey"),
-    ).withWatermark("ts", watermark)
+    base = events.select(F.col("ts").cast("timestamp").alias("ts"), "name", "metric_type", "value", "sample_rate")
+    mapped = (
+        SD.apply_mapping(base, rules)
+        .select("ts", "metric_type", "value", "sample_rate", "metric", label_key(F.col("labels")).alias("lkey"))
+        .withWatermark("ts", watermark)
+    )
     per = SD.window_rollup(mapped, step_seconds)
     mt = F.col("metric_type")
     shaped = per.select(
