@@ -1,0 +1,23 @@
+"""Whole jobs and one function per query, each taking ``(spark, root)``.
+
+Some queries also have a plain SQL statement beside their code that states
+the same result over the input tables registered under their names; tests
+run it with DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text of ``<name>.sql`` in this package."""
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of every query that has a SQL statement here."""
+    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
