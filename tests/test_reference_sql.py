@@ -24,9 +24,10 @@ def _canon(v):
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
         return tuple(_canon(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, Decimal):
-        return str(v.normalize())
+        return format(v.normalize(), "f")
     if isinstance(v, float):
-        return repr(round(v, 9))
+        # means are compared to nine significant digits
+        return "%.9g" % v
     return str(v)
 
 
