@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -21,6 +22,10 @@ def _canon(v):
         return None
     if isinstance(v, float) and v != v:
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _canon(x)) for k, x in v.items()))
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return str(v.astimezone(timezone.utc).replace(tzinfo=None))
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
         return tuple(_canon(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, Decimal):
