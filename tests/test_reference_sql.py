@@ -1,6 +1,7 @@
 """Each query with a SQL statement beside it must return what DuckDB returns for that SQL."""
 
 import glob
+import math
 import os
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -31,13 +32,32 @@ def _canon(v):
     if isinstance(v, Decimal):
         return format(v.normalize(), "f")
     if isinstance(v, float):
-        # means are compared to nine significant digits
-        return "%.9g" % v
+        return v
     return str(v)
 
 
+def _sort_key(row):
+    return repr(tuple("%.6g" % v if isinstance(v, float) else v for v in row))
+
+
 def _rows(records, columns):
-    return sorted((tuple(_canon(r[c]) for c in columns) for r in records), key=repr)
+    return sorted((tuple(_canon(r[c]) for c in columns) for r in records), key=_sort_key)
+
+
+def _same(a, b):
+    """Rows are equal, floats within a relative 1e-9 (sums of doubles differ in order)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif isinstance(x, float) or isinstance(y, float):
+            if not (isinstance(x, (int, float)) and isinstance(y, (int, float)) and math.isclose(x, y, rel_tol=1e-9)):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def _folders(data_dir):
@@ -62,4 +82,7 @@ def test_query_matches_sql(spark, data_dir, name):
         got = _query(name)(spark, root)
         assert sorted(got.columns) == sorted(columns), root
         actual = [r.asDict() for r in got.collect()]
-        assert _rows(actual, got.columns) == _rows(expected, got.columns), root
+        want, have = _rows(expected, got.columns), _rows(actual, got.columns)
+        assert len(have) == len(want), root
+        bad = [(h, w) for h, w in zip(have, want) if not _same(h, w)]
+        assert not bad, (root, bad[:3])
