@@ -26,6 +26,7 @@ in_range AS (
         row_number() OVER (PARTITION BY s.metric, s.lkey, g.t ORDER BY s.ts DESC) AS from_last
     FROM grid g
     JOIN samples s ON s.ts > g.t - INTERVAL 10 MINUTE AND s.ts <= g.t
+    
 ),
 -- growth adds back the value before every drop (a counter reset)
 stats AS (

@@ -26,6 +26,7 @@ in_range AS (
         row_number() OVER (PARTITION BY s.metric, s.lkey, g.t ORDER BY s.ts DESC) AS from_last
     FROM grid g
     JOIN samples s ON s.ts > g.t - INTERVAL 5 MINUTE AND s.ts <= g.t
+    
 )
 -- slope of the last two samples; after a drop the last value alone is the growth
 SELECT metric, map_from_entries(lkey) AS labels, t,
