@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ferrule.functions import text as T
 from ferrule.operators import catalog as cat
 from ferrule.operators.keys import broadcast_if_small
-from ferrule.session import DEFAULT_RUN_TS, read_table, run_date_of, scratch_path
+from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table, run_date_of, scratch_path
 from ferrule.sources import supplier_files as sf
 from ferrule.sources.sinks import export_csv_per_file, write_append, write_jdbc_batches
 
@@ -162,9 +162,15 @@ class CatalogRun:
 
 
 def plan_catalog(
-    lines: DataFrame, run_date: date | None, profiles: list[str] | None = None
+    lines: DataFrame, run_date: date | None, profiles: list[str] | None = None, pin: bool = False
 ) -> CatalogRun:
-    """Lazy plan of a catalog run: files, their outcomes, cleaned and de-duplicated rows."""
+    """Lazy plan of a catalog run: files, their outcomes, cleaned and de-duplicated rows.
+
+    With ``pin`` the parsed records are checkpointed into the shared checkpoint
+    folder first, so a job that writes several outputs (catalog, outcomes,
+    quality rows, CSV export) decodes and parses each file once, and a lost
+    executor re-reads the checkpoint instead of re-parsing.
+    """
     names = profiles or list(sf.PROFILES)
     if run_date is None:
         files = _all_files(lines).where(sf.profile_of(F.col("file_path")).isin(names))
@@ -176,6 +182,10 @@ def plan_catalog(
     load_day = run_date or DEFAULT_RUN_DATE
     picked = lines.join(broadcast_if_small(files), "file_path", "left_semi")
     records = sf.csv_records(picked)
+    if pin:
+        checkpoint_root(lines.sparkSession)
+        records = records.checkpoint(eager=True)
+        files = files.checkpoint(eager=True)
     status = cat.file_status(records, files)
     mapped = cat.map_columns(records, load_day)
     conformed = cat.conform(mapped)
@@ -235,7 +245,7 @@ def run_catalog(
     (``<target>/export``). Returns ``catalog``, ``manifest``, ``summary`` and
     ``exported`` DataFrames.
     """
-    run = plan_catalog(lines, run_date, profiles)
+    run = plan_catalog(lines, run_date, profiles, pin=True)
     rows = catalog_rows(run)
     sink = sink or ParquetCatalogSink(f"{target}/nomenclature")
     manifest_rows = load_batches(rows, run.status, sink).collect()
@@ -271,7 +281,7 @@ def load_catalog_batches(spark: SparkSession, root: str, run_date: date | None =
     Without a database at hand the target is an append-only Parquet table under
     the checkpoint root; ``JdbcCatalogSink`` inserts over JDBC in batches.
     """
-    run = plan_catalog(_lines(spark, root), run_date)
+    run = plan_catalog(_lines(spark, root), run_date, pin=True)
     sink = ParquetCatalogSink(f"{scratch_path(spark, 'catalog')}/nomenclature")
     rows = load_batches(catalog_rows(run), run.status, sink).collect()
     return spark.createDataFrame(
