@@ -171,12 +171,16 @@ RULES_BY_QUERY = {r.query: r for r in ALERT_RULES}
 ALERT_COLS = ["alertname", "severity", "labels", "t", "value", "active_since", "state"]
 
 
-def evaluate_rule(samples: DataFrame, rule: AlertRule, end_source: DataFrame | None = None) -> DataFrame:
+def evaluate_rule(
+    samples: DataFrame, rule: AlertRule, end_source: DataFrame | None = None, end_us: int | None = None
+) -> DataFrame:
     """Pending and firing rows of one rule on its grid.
 
     ``end_source`` fixes the grid's end (its latest ts); by default ``samples``.
+    ``end_us`` gives that end directly when it is already known.
     """
-    grid = S.Grid.over(end_source if end_source is not None else samples, rule.step_s)
+    source = end_source if end_source is not None else samples
+    grid = S.Grid.over(source, rule.step_s, end_us=end_us)
     cond = rule.condition(samples, grid)
     states = S.sustained(cond, ["lkey"], grid, rule.hold_s)
     base = key_to_map(F.col("lkey"))
@@ -212,10 +216,14 @@ def describe(rule: AlertRule) -> F.Column:
 
 
 def evaluate_all(samples: DataFrame, rules: list[AlertRule] = ALERT_RULES) -> DataFrame:
-    """Union of every rule's rows with a filled description."""
+    """Union of every rule's rows with a filled description.
+
+    The grids of all rules end at the same latest sample time, computed once.
+    """
+    end_us = S.Grid.latest_us(samples)
     out = None
     for r in rules:
-        df = evaluate_rule(samples, r).withColumn("description", describe(r))
+        df = evaluate_rule(samples, r, end_us=end_us).withColumn("description", describe(r))
         out = df if out is None else out.unionByName(df)
     return out
 

@@ -52,12 +52,29 @@ class Grid:
     end_us: Column
 
     @staticmethod
-    def over(samples: DataFrame, step_seconds: float = 15, start: datetime = GRID_START, end: datetime | None = None):
-        """Grid from ``start`` to ``end`` (default: the latest ts of ``samples``)."""
-        if end is None:
-            end_col = samples.select(F.max(F.unix_micros(F.col("ts").cast("timestamp")))).scalar()
-        else:
+    def latest_us(samples: DataFrame) -> int | None:
+        """The latest sample time in microseconds (one aggregate job, one number to the driver)."""
+        return samples.select(F.max(F.unix_micros(F.col("ts").cast("timestamp")))).scalar()
+
+    @staticmethod
+    def over(
+        samples: DataFrame,
+        step_seconds: float = 15,
+        start: datetime = GRID_START,
+        end: datetime | None = None,
+        end_us: int | None = None,
+    ):
+        """Grid from ``start`` to ``end`` (default: the latest ts of ``samples``).
+
+        ``end_us`` passes a latest time already computed, so several grids over
+        the same samples share one aggregate job.
+        """
+        if end is not None:
             end_col = F.lit(_micros(end))
+        elif end_us is not None:
+            end_col = end_us
+        else:
+            end_col = Grid.latest_us(samples)
         return Grid(_micros(start), int(step_seconds * SECOND), end_col)
 
     def t_of(self, k: Column) -> Column:
