@@ -35,6 +35,7 @@ RECORD = (
     "digest string, payload_bytes bigint, payload binary, gap string"
 )
 
+_HEAD = re.compile(rb"[^\r\n]*+(?:\r\n[A-Za-z0-9-]++:[^\r\n]*+)*+")
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 
 
@@ -69,6 +70,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
 
 def _fields(head: bytes) -> dict[str, str]:
+    """Header fields below the first line; none if any line isn't a field, as where a header was cut off."""
+    if not _HEAD.fullmatch(head):
+        return {}
     lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
