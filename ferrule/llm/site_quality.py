@@ -52,13 +52,17 @@ def telling_words(chosen: DataFrame, size: int = VOCABULARY) -> list[str]:
     return [r[0] for r in counts.filter("n >= 5").orderBy(distance.desc(), "word").limit(size).select("word").collect()]
 
 
-def fit_classifier(labelled: DataFrame, text: str = "text", sample: int = SAMPLE) -> PipelineModel | None:
-    """A classifier of ``good`` (boolean), fitted on at most ``sample`` rows chosen by hash.
+def fit_classifier(docs: DataFrame, labels: DataFrame, text: str = "text", sample: int = SAMPLE) -> PipelineModel | None:
+    """A classifier of ``good`` (boolean), fitted on the documents of at most ``sample`` labels chosen by hash.
 
-    None if the labels hold only one answer, or there are none.
+    ``docs`` and ``labels`` share doc_id. None if the labels hold only one
+    answer, or there are none.
     """
-    chosen = labelled.select(F.col(f"`{text}`").alias("text"), F.col("good").cast("double").alias("good")).dropna(subset=["good"])
-    chosen = durable(text_features(chosen.orderBy(row_key(chosen)).limit(sample)).drop("text"))
+    known = labels.select("doc_id", F.col("good").cast("double").alias("good")).dropna()
+    known = durable(known.orderBy(row_key(known)).limit(sample))
+    # The sample's size is bounded, so the documents stay where they are.
+    chosen = docs.select("doc_id", F.col(f"`{text}`").alias("text")).join(F.broadcast(known), "doc_id").drop("doc_id")
+    chosen = durable(text_features(chosen).drop("text"))
     if chosen.select("good").distinct().count() < 2:
         return None
     words = CountVectorizerModel.from_vocabulary(telling_words(chosen) or ["the"], inputCol="words", outputCol="counted")
@@ -125,6 +129,6 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels")
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    model = fit_classifier(docs.join(labels, "doc_id").select("text", good.alias("good")))
+    model = fit_classifier(docs, labels.select("doc_id", good.alias("good")))
     scored = durable(evidence(docs.select("doc_id", "source", "lang", "text"), model).drop("text"))
     return shrink(scored, "source", "lang").select("doc_id", "source", "evidence", "site_quality", F.col("posterior").alias("quality"), (F.col("posterior") >= 0.5).alias("kept"))

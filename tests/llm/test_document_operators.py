@@ -211,8 +211,9 @@ def test_site_quality_on_held_out_documents(spark):
     # Made-up insults mark the bad documents.
     rows = [(k, prose(k) + (" rubbish nonsense" if k % 4 == 0 else ""), f"s{k % 5}", "en", "x") for k in range(400)] + [(999, None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    model = site_quality.fit_classifier(docs.filter("doc_id < 300").withColumn("good", F.col("doc_id") % 4 != 0))
+    labels = docs.filter("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 != 0).alias("good"))
+    model = site_quality.fit_classifier(docs, labels)
     scored = site_quality.shrink(site_quality.evidence(docs, model).drop("text"), "source", "lang").collect()
     assert len(scored) == len(rows)
     assert all((r["posterior"] > 0.5) == (r["doc_id"] % 4 != 0) for r in scored if 300 <= r["doc_id"] < 400)
-    assert site_quality.fit_classifier(docs.withColumn("good", F.lit(True))) is None
+    assert site_quality.fit_classifier(docs, labels.withColumn("good", F.lit(True))) is None
