@@ -110,7 +110,8 @@ def article_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
     """(url, good) for pages whose article is a labelled document, compared without tags and white space."""
     bare = lambda text: F.xxhash64(F.regexp_replace(text, r"\s+", ""))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    marked = docs.join(labels, "doc_id").select(bare(F.col("text")).alias("key"), good.alias("good")).dropna()
+    keys = docs.select("doc_id", bare(F.col("text")).alias("key"))  # hashed first, so no text is shuffled
+    marked = keys.join(labels, "doc_id").select("key", good.alias("good")).dropna()
     known = marked.groupBy("key").agg((F.avg(F.col("good").cast("int")) >= 0.5).alias("good"))
     article = F.regexp_replace(F.regexp_extract("html", r"(?s)</h1>(.*)</article>", 1), r"<[^>]*>", "")
     for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
