@@ -41,9 +41,10 @@ def _gv(samples, grid, metric, matchers=()):
 
 
 def _threshold(df: DataFrame, op: str, value: float) -> DataFrame:
+    """Rows that meet the test; NaN, which Spark ranks above every number, never does."""
     v = F.col("value")
     cond = {">": v > value, "<": v < value, "==": v == value}[op]
-    return df.where(cond).select("lkey", "k", "t", "value")
+    return df.where(cond & ~F.isnan("value")).select("lkey", "k", "t", "value")
 
 
 def _node_down(samples, grid):
@@ -132,38 +133,38 @@ def _high_storage_load(samples, grid):
 # The fifteen rules: eleven of the scheduler stack (30 s grid), four of the host stack (15 s grid).
 ALERT_RULES: list[AlertRule] = [
     AlertRule("NodeDown", "alert_node_down", "critical", 120, 30, _node_down,
-              "Node {node_name} has been down for more than 2 minutes", SCHEDULER_STACK_LABELS),
+              "No scrape of node {node_name} has succeeded for two minutes", SCHEDULER_STACK_LABELS),
     AlertRule("HighCPUUsage", "alert_high_cpu_usage", "warning", 300, 30, _high_cpu_usage,
-              "CPU usage on {node_name} is above 80% for more than 5 minutes (now {value})", SCHEDULER_STACK_LABELS),
+              "{node_name} has kept its processors over 80% busy for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
     AlertRule("HighMemoryUsage", "alert_high_memory_usage", "warning", 300, 30, _high_memory_usage,
-              "Memory usage on {node_name} is above 85% for more than 5 minutes (now {value})", SCHEDULER_STACK_LABELS),
+              "{node_name} has used over 85% of its memory for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
     AlertRule("DiskSpaceLow", "alert_disk_space_low", "critical", 300, 30, _disk_space_low,
-              "Disk space is below 10% on {node_name} (now {value})", SCHEDULER_STACK_LABELS),
+              "Under a tenth of the root disk of {node_name} is free; latest {value}%", SCHEDULER_STACK_LABELS),
     AlertRule("ContainerDown", "alert_container_down", "warning", 60, 30, _container_down,
-              "Container {name} hasn't been seen for {value} seconds", SCHEDULER_STACK_LABELS),
+              "Last sign of container {name} came {value} seconds ago", SCHEDULER_STACK_LABELS),
     AlertRule("HighContainerCPU", "alert_high_container_cpu", "warning", 300, 30, _high_container_cpu,
-              "Container {name} CPU usage is above 200% for 5 minutes (now {value})", SCHEDULER_STACK_LABELS),
+              "Container {name} has kept more than two cores busy for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
     AlertRule("AirflowWebserverDown", "alert_airflow_webserver_down", "critical", 60, 30,
-              _up_service("airflow-webserver"), "Scheduler web server {instance} has been down for 1 minute",
+              _up_service("airflow-webserver"), "The scheduler web page at {instance} gives no answer since a minute",
               SCHEDULER_STACK_LABELS),
     AlertRule("AirflowSchedulerDown", "alert_airflow_scheduler_down", "critical", 60, 30,
-              _up_service("airflow-scheduler"), "Scheduler {instance} has been down for 1 minute",
+              _up_service("airflow-scheduler"), "The scheduler process at {instance} gives no answer since a minute",
               SCHEDULER_STACK_LABELS),
     AlertRule("TooManyFailedTasks", "alert_too_many_failed_tasks", "warning", 300, 30, _too_many_failed,
-              "{value} tasks have failed in the last 10 minutes", SCHEDULER_STACK_LABELS),
+              "Failed tasks within ten minutes: {value}", SCHEDULER_STACK_LABELS),
     AlertRule("PostgresDown", "alert_postgres_down", "critical", 60, 30, _metric_zero("pg_up"),
-              "Warehouse database {instance} is not responding", SCHEDULER_STACK_LABELS),
+              "The warehouse database behind {instance} refuses connections", SCHEDULER_STACK_LABELS),
     AlertRule("RedisDown", "alert_redis_down", "critical", 60, 30, _metric_zero("redis_up"),
-              "Task queue store {instance} is not responding", SCHEDULER_STACK_LABELS),
+              "The task queue behind {instance} refuses connections", SCHEDULER_STACK_LABELS),
     AlertRule("monitor_service_down", "alert_monitor_service_down", "critical", 30, 15, _metric_zero("up"),
-              "Service {instance} is down.", HOST_STACK_LABELS, "host"),
+              "Scrapes of {instance} fail", HOST_STACK_LABELS, "host"),
     AlertRule("high_cpu_load", "alert_high_cpu_load", "warning", 30, 15, _high_cpu_load,
-              "Host is under high load, the avg load 1m is at {value}. Reported by instance {instance} of job {job}.",
+              "One-minute load {value} on {instance} ({job})",
               HOST_STACK_LABELS, "host"),
     AlertRule("high_memory_load", "alert_high_memory_load", "warning", 30, 15, _high_memory_load,
-              "Host memory usage is {value}%.", HOST_STACK_LABELS, "host"),
+              "{value}% of the host memory is taken", HOST_STACK_LABELS, "host"),
     AlertRule("high_storage_load", "alert_high_storage_load", "warning", 30, 15, _high_storage_load,
-              "Host storage usage is {value}%. Reported by instance {instance} of job {job}.",
+              "{value}% of the storage of {instance} is taken ({job})",
               HOST_STACK_LABELS, "host"),
 ]
 RULES_BY_QUERY = {r.query: r for r in ALERT_RULES}
@@ -280,7 +281,7 @@ RECEIVER_TIMING = {
 }
 
 
-def notifications(routed: DataFrame, step_s: int = 15) -> DataFrame:
+def notifications(routed: DataFrame) -> DataFrame:
     """Notifications due per (receiver, alertname, cluster) group.
 
     The firing alerts of a group at each evaluation time form its state; the
@@ -289,7 +290,8 @@ def notifications(routed: DataFrame, step_s: int = 15) -> DataFrame:
     a first notification group_wait after it starts; a notification at the
     group-interval tick after every change; repeats every repeat interval
     without change; and, for receivers that send resolutions, one when the
-    episode ends. Windows are per group over its evaluation times.
+    episode ends. Each rule counts in steps of its own grid. Windows are per
+    group over its evaluation times.
     """
     cluster = F.coalesce(F.try_element_at(F.col("labels"), F.lit("cluster")), F.lit(""))
     fp = F.to_json(F.array_sort(F.map_entries("labels")))
@@ -298,7 +300,8 @@ def notifications(routed: DataFrame, step_s: int = 15) -> DataFrame:
     ).withColumn("_sig", F.xxhash64("_set")).withColumn("firing", F.size("_set")).drop("_set")
     g = ["receiver", "alertname", "cluster"]
     w = Window.partitionBy(*g).orderBy("t")
-    step = F.expr(f"INTERVAL {int(step_s)} SECONDS")
+    steps = F.create_map(*[F.lit(x) for r in ALERT_RULES for x in (r.name, float(r.step_s))])
+    step = F.make_dt_interval(secs=F.coalesce(F.try_element_at(steps, F.col("alertname")), F.lit(15.0)))
     prev_t = F.lag("t").over(w)
     starts = state.withColumn("_new", prev_t.isNull() | (prev_t < F.col("t") - step))
     starts = starts.withColumn("_changed", F.col("_new") | (F.lag("_sig").over(w) != F.col("_sig")))

@@ -211,7 +211,7 @@ def load_batches(rows: DataFrame, status: DataFrame, sink) -> DataFrame:
     try:
         sink.append(rows)
     except Exception as exc:  # the outcome of a failed insert is reported per file
-        error = f"{type(exc).__name__}: {exc}"[:500]
+        error = f"{type(exc).__name__}: {exc}"
     base = status.join(counts, "source_file", "left").withColumn(
         "source_system", sf.profile_of(F.col("source_file"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.functions.labels import key_to_map
+from ferrule.functions.labels import key_to_map, label_key
 from ferrule.operators import alerts as A
 from ferrule.operators import relabel as RL
 from ferrule.operators import series as S
@@ -132,7 +132,7 @@ def stale_series(spark: SparkSession, root: str, max_age_s: float = 60) -> DataF
     grid = S.Grid.over(samples)
     seen = S.grid_values(S.select_metric(samples, "container_last_seen"), grid)
     age = F.unix_micros("t") / F.lit(S.SECOND) - F.col("value")
-    return seen.where(age > max_age_s).select(key_to_map(F.col("lkey")).alias("labels"), "t", age.alias("age_seconds"))
+    return seen.where((age > max_age_s) & ~F.isnan("value")).select(key_to_map(F.col("lkey")).alias("labels"), "t", age.alias("age_seconds"))
 
 
 def sustained_alerts(
@@ -270,7 +270,9 @@ def alert_notification_chain(spark: SparkSession, root: str) -> DataFrame:
     The StatsD roll-up feeds the scheduler's failed-task counter series; the
     samples gain the installation labels before the rules run.
     """
-    samples = _samples(spark, root)
+    samples = RL.relabel(read_table(spark, root, "metric_samples")).select(
+        "metric", label_key(F.col("labels")).alias("lkey"), "ts", F.unix_micros("ts").alias("ts_us"), "value"
+    )
     rolled = SD.rollup(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES), 15)
     failed = rolled.where(F.col("metric") == "af_agg_ti_failures").select(
         F.lit("airflow_task_instance_failed").alias("metric"),

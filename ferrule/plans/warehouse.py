@@ -22,20 +22,27 @@ from ferrule.session import DEFAULT_RUN_TS, read_table, scratch_path
 from ferrule.sources import feeds as feedsrc
 from ferrule.sources.sinks import write_full_refresh
 
-# Calendar of the sales documents: the two years the feeds cover.
-CALENDAR_START = date(2023, 1, 1)
-CALENDAR_END = date(2024, 12, 31)
+
+def calendar_span(sales_feed: DataFrame) -> tuple[date, date]:
+    """First and last real day in the sales feed; one old day if it has none."""
+    day = F.try_to_date("doc_date", "yyyy-MM-dd")
+    row = sales_feed.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    return row["first"] or date(1970, 1, 1), row["last"] or date(1970, 1, 1)
 
 
 @dataclass
 class Layers:
-    """Lazily built warehouse layers of one run."""
+    """Lazily built warehouse layers of one run.
+
+    The calendar runs from ``start`` to ``end``; what isn't given comes from
+    the sales feed, so no sale falls outside by default.
+    """
 
     spark: SparkSession
     root: str
     run_ts: datetime = DEFAULT_RUN_TS
-    start: date = CALENDAR_START
-    end: date = CALENDAR_END
+    start: date | None = None
+    end: date | None = None
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
@@ -65,7 +72,11 @@ class Layers:
         return self._memo("suppliers", lambda: dims.dim_suppliers(self.raw("feed_suppliers"), self.run_ts))
 
     def dates(self) -> DataFrame:
-        return self._memo("dates", lambda: dims.dim_date(self.spark, self.start, self.end))
+        def build():
+            first, last = (self.start, self.end) if self.start and self.end else calendar_span(self.feed("feed_sales"))
+            return dims.dim_date(self.spark, self.start or first, self.end or last)
+
+        return self._memo("dates", build)
 
     def sales(self) -> DataFrame:
         return self._memo(
@@ -154,14 +165,16 @@ def dim_suppliers(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN
     return Layers(spark, root, run_ts).suppliers()
 
 
-def dim_date(spark: SparkSession, root: str, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+def dim_date(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Calendar table of the run."""
-    return dims.dim_date(spark, start, end)
+    return Layers(spark, root, start=start, end=end).dates()
 
 
-def fact_sales(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def fact_sales(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Sales fact keyed by client, product, warehouse and day; unknown codes kept."""
-    return Layers(spark, root, run_ts).sales()
+    return Layers(spark, root, run_ts, start, end).sales()
 
 
 def fact_purchases(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -216,33 +229,43 @@ def duplicate_dimension_codes(spark: SparkSession, root: str, run_ts: datetime =
 # ---- marts ------------------------------------------------------------------
 
 
-def sales_brand_mart(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def sales_brand_mart(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Daily sales by brand, category, origin, EU analogue, client region and segment."""
-    w = Layers(spark, root, run_ts)
+    w = Layers(spark, root, run_ts, start, end)
     return marts.sales_brand_mart(w.sales(), w.dates(), w.products(), w.clients(), run_ts)
 
 
-def sales_warehouse_mart(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def sales_warehouse_mart(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Daily sales quantity, amount and line count per warehouse."""
-    w = Layers(spark, root, run_ts)
+    w = Layers(spark, root, run_ts, start, end)
     return marts.sales_warehouse_mart(w.sales(), w.dates(), w.warehouses(), run_ts)
 
 
-def clients_performance_mart(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def clients_performance_mart(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Per client: lines, first and last day, lifetime value and house-brand split."""
-    w = Layers(spark, root, run_ts)
+    w = Layers(spark, root, run_ts, start, end)
     return marts.clients_performance_mart(w.clients(), w.sales(), w.products(), run_ts)
 
 
-def margin_by_product_mart(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def margin_by_product_mart(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Per product: mean prices, their difference and the sold and bought totals."""
-    w = Layers(spark, root, run_ts)
+    w = Layers(spark, root, run_ts, start, end)
     return marts.margin_by_product_mart(w.products(), w.sales(), w.purchases(), run_ts)
 
 
-def margin_by_client_brand_mart(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def margin_by_client_brand_mart(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Per client and brand: amounts and margin over every sale-purchase pair of a product."""
-    w = Layers(spark, root, run_ts)
+    w = Layers(spark, root, run_ts, start, end)
     return marts.margin_by_client_brand_mart(w.clients(), w.sales(), w.purchases(), w.products(), run_ts)
 
 
@@ -254,8 +277,8 @@ def run_refresh(
     root: str,
     target: str,
     run_ts: datetime = DEFAULT_RUN_TS,
-    start: date = CALENDAR_START,
-    end: date = CALENDAR_END,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Feeds -> raw tables -> dimensions and calendar -> facts -> marts, each written in full.
 
@@ -277,7 +300,7 @@ def run_refresh(
     products = put("dim_products", dims.dim_products(raw["feed_products"], run_ts))
     warehouses = put("dim_warehouses", dims.dim_warehouses(raw["feed_warehouses"], run_ts))
     suppliers = put("dim_suppliers", dims.dim_suppliers(raw["feed_suppliers"], run_ts))
-    dates = put("dim_date", dims.dim_date(spark, start, end))
+    dates = put("dim_date", dim_date(spark, root, start, end))
     sales = put(
         "fact_sales",
         facts.fact_sales(raw["feed_sales"], clients, products, warehouses, dates, run_ts),
@@ -292,6 +315,8 @@ def run_refresh(
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
-def refresh_warehouse(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Whole warehouse refresh into a fresh folder under the checkpoint root."""
-    return run_refresh(spark, root, scratch_path(spark, "warehouse"), run_ts)
+    return run_refresh(spark, root, scratch_path(spark, "warehouse"), run_ts, start, end)

@@ -17,10 +17,9 @@ def write_full_refresh(df: DataFrame, path: str, sort_by: list[str] | None = Non
     from pyspark.sql import Observation
 
     obs = Observation("rows_written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    if sort_by:
-        out = out.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
-    out.write.mode("overwrite").parquet(path)
+    # Observed above the sort, whose sampling pass reads its input a second time.
+    out = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by]) if sort_by else df
+    out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
     return int(obs.get["n"])
 
 
@@ -76,6 +75,8 @@ def export_csv_per_file(df: DataFrame, path: str, file_col: str = "source_file")
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .partitionBy("_part")
         .csv(path)

@@ -134,8 +134,9 @@ _LATIN1_HIGH = bytes(range(0x80, 0x100)).decode("latin-1")
 _CP1251_UNDEFINED = "\x98"
 
 # One CSV field after its comma (the record gets a leading comma, so no match
-# is ever empty): quoted with doubled quotes inside, or bare.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# is ever empty): quoted with doubled quotes inside, or bare. Possessive, so a
+# long cell neither backtracks nor recurses.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def profile_of(path: Column) -> Column:
@@ -161,7 +162,7 @@ def discover_files(files: DataFrame, profile: SupplierProfile, run_date: date, p
     """The profile's CSV files of a run day, directly in its day folder."""
     folder = day_folder(profile, run_date)
     path = F.col(path_col)
-    name = F.substring(path, len(folder) + 1, 1 << 20)
+    name = F.substr(path, F.lit(len(folder) + 1))
     return (
         files.select(path_col)
         .where(path.startswith(folder) & path.endswith(".csv") & ~name.contains("/"))
