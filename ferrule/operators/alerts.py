@@ -244,6 +244,34 @@ def route(firing: DataFrame) -> DataFrame:
     return firing.withColumn("receiver", receiver)
 
 
+# Alerts on a value that is too low; the others fire on one that is too high.
+LOW_VALUE_ALERTS = ["DiskSpaceLow"]
+
+
+def incidents(alerts: DataFrame, end_us: int | None) -> DataFrame:
+    """One row per run of an alert that fired, pending time included.
+
+    ``alerts`` holds pending and firing rows of any rules; ``end_us`` is the
+    latest sample time, which ends every rule's grid. An incident is ongoing if
+    it still held at its rule's last evaluation.
+    """
+    runs = alerts.groupBy("alertname", "severity", label_key(F.col("labels")).alias("lkey"), "active_since").agg(
+        F.min(F.when(F.col("state") == "firing", F.col("t"))).alias("fired_at"),
+        F.max("t").alias("last_active"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
+    )
+    steps = F.create_map(*[F.lit(x) for r in ALERT_RULES for x in (r.name, int(r.step_s * S.SECOND))])
+    since_last_step = F.lit(end_us) - F.unix_micros("last_active")
+    fired = runs.where(F.col("fired_at").isNotNull()).withColumn("labels", key_to_map(F.col("lkey")))
+    return route(fired).select(
+        "alertname", "labels", "active_since", "severity", "receiver", "fired_at", "last_active",
+        (F.unix_seconds("last_active") - F.unix_seconds("active_since")).alias("duration_seconds"),
+        F.when(F.col("alertname").isin(LOW_VALUE_ALERTS), F.col("_low")).otherwise(F.col("_high")).alias("worst_value"),
+        (since_last_step < F.element_at(steps, F.col("alertname"))).alias("ongoing"),
+    )
+
+
 def inhibit(firing: DataFrame, equal: tuple[str, ...] = ("alertname", "cluster")) -> DataFrame:
     """Drop warnings while a critical alert with equal ``equal`` labels fires at the same t."""
 

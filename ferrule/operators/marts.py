@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.operators.keys import broadcast_if_small
+from ferrule.session import checkpoint_root
 
 HOUSE_BRAND = "ELMI"
 
@@ -220,3 +221,71 @@ def margin_by_client_brand_mart(
         ratio.alias("avg_margin_per_sale"),
     )
     return _stamp(out, run_ts)
+
+
+def margin_at_purchase_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Monthly gross margin per product, each sale costed at the latest purchase price of its day.
+
+    Both sides are first reduced to one row per product and day, so the search
+    for the latest price runs over a product's days, however many lines it has.
+    Of several prices on one day the highest counts. Lines without a cost,
+    quantity or amount are counted but enter no sum.
+    """
+    full = F.col("quantity").isNotNull() & F.col("amount").isNotNull()
+    sold = (
+        sales.where(F.col("doc_date").isNotNull() & F.col("product_code").isNotNull())
+        .groupBy("product_code", "doc_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(full).alias("full_lines"),
+            F.sum(F.when(full, F.col("quantity"))).cast("decimal(22,4)").alias("quantity"),
+            F.sum(F.when(full, F.col("amount"))).alias("amount"),
+        )
+    )
+    bought = (
+        purchases.where(F.col("doc_date").isNotNull() & F.col("price").isNotNull())
+        .groupBy("product_code", "doc_date")
+        .agg(F.max("price").alias("price"))
+    )
+    until_day = Window.partitionBy("product_code").orderBy("doc_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        sold.join(bought, ["product_code", "doc_date"], "full")
+        .withColumn("unit_cost", F.last("price", ignorenulls=True).over(until_day))
+        .where(F.col("lines").isNotNull())
+    )
+    costed = F.col("unit_cost").isNotNull()
+    months = days.groupBy(
+        F.year("doc_date").alias("year"), F.month("doc_date").alias("month"), "product_code"
+    ).agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.col("lines") - F.when(costed, F.col("full_lines")).otherwise(0)).alias("uncosted_lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("amount"))), F.lit(0)).cast("decimal(28,4)").alias("revenue"),
+        F.round(F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)), 4).cast("decimal(38,4)").alias("cost"),
+    )
+    return months.withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(38,4)"))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share a sales document, with their lift over chance.
+
+    A product counts once per document. The (document, product) pairs are
+    pinned first, since the pair join and all totals read them.
+    """
+    checkpoint_root(sales.sparkSession)
+    baskets = sales.select("doc_id", "product_code").dropna().distinct().checkpoint()
+    per_product = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count_distinct("doc_id")).scalar()
+    pairs = (
+        baskets.withColumnRenamed("product_code", "product_a")
+        .join(baskets.withColumnRenamed("product_code", "product_b"), "doc_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("documents"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(per_product.toDF(f"product_{side}", f"documents_{side}"), f"product_{side}")
+    by_chance = F.col("documents_a").cast("double") * F.col("documents_b")
+    return pairs.select(
+        "product_a", "product_b", "documents", "documents_a", "documents_b",
+        (F.col("documents").cast("double") * total / by_chance).alias("lift"),
+    )

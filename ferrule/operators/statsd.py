@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.labels import label_key
 from ferrule.operators.keys import broadcast_if_small
+from ferrule.session import checkpoint_root
 
 TYPE_CODES = {"counter": "c", "gauge": "g", "observer": "ms"}
 
@@ -192,8 +193,13 @@ def map_names(pairs: DataFrame, rules: list[MappingRule]) -> DataFrame:
 
 
 def mapped_events(events: DataFrame, rules: list[MappingRule]) -> DataFrame:
-    """Events with metric, labels and lkey from the mapping of their distinct names."""
-    names = map_names(events, rules)
+    """Events with metric, labels and lkey from the mapping of their distinct names.
+
+    The mapped names are pinned: the rules run once per name, and later filters
+    on the metric read the result instead of repeating every rule.
+    """
+    checkpoint_root(events.sparkSession)
+    names = map_names(events, rules).checkpoint()
     return events.join(broadcast_if_small(names), ["name", "metric_type"]).withColumn(
         "lkey", label_key(F.col("labels"))
     )
@@ -254,3 +260,39 @@ def timer_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int
         F.map_from_entries("lkey").alias("labels"),
         F.explode(F.arrays_zip(qs.alias("quantile"), F.col("_q").alias("value"))).alias("z"),
     ).select("metric", "labels", F.col("z.quantile").alias("quantile"), F.col("z.value").alias("value"))
+
+
+def task_reliability(mapped: DataFrame) -> DataFrame:
+    """Per UTC day and task: weighted finishes, failures, retries and running times in seconds.
+
+    An event stands for 1/sample_rate events; a rate that is missing, NaN or
+    not above 0 counts as 1.
+    """
+    rate = F.col("sample_rate")
+    weight = F.when((rate > 0) & ~F.isnan(rate), 1 / rate).otherwise(1.0)
+    finish = F.col("metric") == "af_agg_ti_finish"
+    timed = F.col("metric") == "af_agg_dag_task_duration"
+    state = F.try_element_at("labels", F.lit("state"))
+    seconds = F.col("value") / 1000
+
+    def finished(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("value") * weight).otherwise(0.0))
+
+    per_task = mapped.where(finish | timed).groupBy(
+        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts").cast("timestamp")) / 86400).cast("int")).alias("day"),
+        F.element_at("labels", F.lit("dag_id")).alias("dag_id"),
+        F.element_at("labels", F.lit("task_id")).alias("task_id"),
+    ).agg(
+        finished(finish).alias("finished"),
+        finished(finish & (state == "failed")).alias("failed"),
+        finished(finish & (state == "up_for_retry")).alias("retried"),
+        F.sum(F.when(timed, seconds * weight)).alias("_seconds"),
+        F.sum(F.when(timed, weight)).alias("_runs"),
+        F.max(F.when(timed, seconds)).alias("max_seconds"),
+    )
+    return per_task.select(
+        "day", "dag_id", "task_id", "finished", "failed", "retried",
+        F.when(F.col("finished") != 0, F.col("failed") / F.col("finished")).alias("failure_share"),
+        (F.col("_seconds") / F.col("_runs")).alias("mean_seconds"),
+        "max_seconds",
+    )

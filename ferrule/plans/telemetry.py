@@ -54,6 +54,11 @@ def timer_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return SD.timer_quantiles(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES))
 
 
+def task_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and scheduled task: finishes, failures, retries and running times."""
+    return SD.task_reliability(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES))
+
+
 # ---- samples ------------------------------------------------------------------
 
 
@@ -198,6 +203,12 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     return A.route(_firing(spark, root))
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Every time an alert fired: from when to when, its worst value and who was told."""
+    samples = _samples(spark, root)
+    return A.incidents(A.evaluate_all(samples), S.Grid.latest_us(samples))
+
+
 def inhibit_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Firing alerts left after inhibition of warnings by criticals."""
     return A.inhibit(_firing(spark, root))

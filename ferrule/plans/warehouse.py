@@ -269,6 +269,17 @@ def margin_by_client_brand_mart(
     return marts.margin_by_client_brand_mart(w.clients(), w.sales(), w.purchases(), w.products(), run_ts)
 
 
+def margin_at_purchase_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin per product at the purchase prices known on each sale's day."""
+    w = Layers(spark, root)
+    return marts.margin_at_purchase_cost(w.raw("feed_sales"), w.raw("feed_purchases"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy in the same sales document, and how far above chance."""
+    return marts.products_bought_together(Layers(spark, root).raw("feed_sales"))
+
+
 # ---- whole refresh ----------------------------------------------------------
 
 
