@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import normalize_category, normalize_name, normalize_sku, pack_specifications
+from ferrule.functions.validation import CellRule
 from ferrule.sources.supplier_files import PROFILES, csv_records
 
 MAPPED_COLS = [
@@ -246,3 +247,39 @@ def run_summary(manifest: DataFrame) -> DataFrame:
         *[F.col(c).cast("long").alias(c) for c in ["files_total", "files_success", "files_failed", "files_skipped", "rows_total"]],
         "details",
     )
+
+
+def profile_coverage(kept: DataFrame, files: DataFrame) -> DataFrame:
+    """Per supplier profile: files found and failed, rows kept, and headers that some file lacks.
+
+    ``kept`` holds the de-duplicated catalog rows, ``files`` the outcome of each
+    file. A profile without files has a row of zeros.
+    """
+    headers = F.create_map(
+        *[x for p in PROFILES.values() for x in (F.lit(p.name), F.array(*[F.lit(h) for h in p.columns.values()]))]
+    )
+    lacking = F.when(F.col("error").isNull(), F.array_except(F.element_at(headers, F.col("profile")), F.col("header")))
+    per_profile = files.groupBy("profile").agg(
+        F.count(F.lit(1)).alias("files_found"),
+        F.count("error").alias("files_failed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(lacking)))).alias("missing_headers"),
+    )
+    rows = kept.groupBy(F.col("source_system").alias("profile")).agg(F.count(F.lit(1)).alias("rows_kept"))
+    profiles = files.sparkSession.createDataFrame([(name,) for name in PROFILES], "profile string")
+    found = profiles.join(per_profile, "profile", "left").join(rows, "profile", "left")
+    return found.select(
+        "profile",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("files_found", "files_failed", "rows_kept")],
+        F.coalesce("missing_headers", F.array().cast("array<string>")).alias("missing_headers"),
+    )
+
+
+def stock_movements(mapped: DataFrame) -> DataFrame:
+    """Stock movement records with typed quantity and, for unusable ones, the ``reason``."""
+    rule = CellRule("quantity", "decimal")
+    sku, quantity = normalize_sku(F.col("sku")), rule.typed(F.col("quantity"))
+    reason = F.when(sku.isNull(), "no_sku").when(F.col("quantity").isNull(), "no_quantity").otherwise(rule.reason(F.col("quantity")))
+    return mapped.select(
+        "source_file", "line_no", "warehouse", "operation_type",
+        sku.alias("sku"), quantity.alias("quantity"), F.col("quantity").alias("quantity_text"), reason.alias("reason"),
+    )

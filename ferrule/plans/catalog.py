@@ -19,6 +19,7 @@ from ferrule.operators import catalog as cat
 from ferrule.operators.keys import broadcast_if_small
 from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table, run_date_of, scratch_path
 from ferrule.sources import supplier_files as sf
+from ferrule.sources.lines import read_file_lines
 from ferrule.sources.sinks import export_csv_per_file, write_append, write_jdbc_batches
 
 DEFAULT_RUN_DATE = run_date_of(DEFAULT_RUN_TS)
@@ -127,6 +128,51 @@ def cross_file_skus(spark: SparkSession, root: str) -> DataFrame:
     return cat.cross_file_skus(dedup_catalog(spark, root))
 
 
+# ---- several deliveries ------------------------------------------------------
+
+
+def _all_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return _lines(spark, root).unionByName(read_table(spark, root, "supplier_updates"))
+
+
+def catalog_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Files found, files failed, rows kept and missing headers of each supplier profile."""
+    records, files = sf.parse_files(_all_deliveries(spark, root))
+    return cat.profile_coverage(cat.dedup_catalog(cat.conform(cat.map_columns(records, DEFAULT_RUN_DATE))), files)
+
+
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Stock movements totalled per warehouse, article and operation.
+
+    Writes one fact row per movement and the unusable records with a reason
+    into a fresh folder; repeats are movements of their own.
+    """
+    lines = _all_deliveries(spark, root)
+    records, _ = sf.parse_files(lines.where(sf.profile_of(F.col("file_path")) == "warehouse_movements"))
+    moves = cat.stock_movements(cat.map_columns(records, DEFAULT_RUN_DATE))
+    target = scratch_path(spark, "stock")
+    moves.where(F.col("reason").isNull()).drop("reason", "quantity_text").write.parquet(f"{target}/movements")
+    moves.where(F.col("reason").isNotNull()).write.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/movements").groupBy("warehouse", "sku", "operation_type").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("quantity")
+    )
+
+
+def catalog_from_files(
+    spark: SparkSession, store: str, target: str, run_date: date, layouts: tuple[sf.DeliveryLayout, ...] = ()
+) -> DataFrame:
+    """Catalog rows of all supplier CSV files below ``store``, whatever their day.
+
+    Appends them to ``<target>/nomenclature`` and the failed files with their
+    errors to ``<target>/failed_files``; returns the rows appended.
+    """
+    records, files = sf.parse_files(read_file_lines(spark, store), layouts)
+    write_append(files.where(F.col("error").isNotNull()).select("source_file", "error"), f"{target}/failed_files")
+    rows = cat.dedup_catalog(cat.conform(cat.map_columns(records, run_date))).select(*cat.CATALOG_COLS).checkpoint()
+    write_append(rows, f"{target}/nomenclature")
+    return rows
+
+
 # ---- the whole job -----------------------------------------------------------
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ferrule.operators import dimensions as dims
 from ferrule.operators import facts
 from ferrule.operators import marts
-from ferrule.session import DEFAULT_RUN_TS, read_table, scratch_path
+from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table, scratch_path
 from ferrule.sources import feeds as feedsrc
 from ferrule.sources.sinks import write_full_refresh
 
@@ -142,6 +142,22 @@ def feed_load_counts(spark: SparkSession, root: str) -> DataFrame:
     return _union_all([feedsrc.load_counts(read_table(spark, root, f), spec) for f, spec in feedsrc.FEEDS.items()])
 
 
+def load_feeds_from_csv(spark: SparkSession, store: str, target: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Loads the CSV files below ``<store>/<feed>`` into the six raw tables below ``target``.
+
+    All files are judged before the first table is overwritten. Returns one row
+    per file: what was loaded, or why it was rejected.
+    """
+    checkpoint_root(spark)
+    lines = {f: feedsrc.read_feed_files(spark, f"{store}/{f}", spec).checkpoint() for f, spec in feedsrc.FEEDS.items()}
+    report = _union_all([feedsrc.file_report(lines[f], spec) for f, spec in feedsrc.FEEDS.items()]).checkpoint()
+    for feed, spec in feedsrc.FEEDS.items():
+        rejected = report.where((F.col("feed") == feed) & (F.col("status") == "rejected")).select("file_name")
+        accepted = lines[feed].where(F.col("line_no") > 0).join(rejected, "file_name", "left_anti")
+        write_full_refresh(feedsrc.typed_rows(accepted, spec, run_ts), f"{target}/{spec.query}")
+    return report
+
+
 # ---- dimensions and facts ---------------------------------------------------
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.validation import CellRule, violations_array
+from ferrule.sources.lines import read_file_lines
+from ferrule.sources.supplier_files import split_cells
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,11 @@ def load_raw(feed: DataFrame, spec: FeedSpec, run_ts: datetime) -> DataFrame:
     Rows of a file with any bad cell are dropped with the whole file; repeated
     rows are kept. Text cells are kept exactly; dates and numbers are cast.
     """
-    accepted = feed.join(rejected_files(feed, spec), "file_name", "left_anti")
+    return typed_rows(feed.join(rejected_files(feed, spec), "file_name", "left_anti"), spec, run_ts)
+
+
+def typed_rows(accepted: DataFrame, spec: FeedSpec, run_ts: datetime) -> DataFrame:
+    """Rows of accepted files with typed cells and their lineage columns."""
     typed = accepted.select(
         "file_name",
         "line_no",
@@ -203,46 +209,49 @@ def load_counts(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     ).select(F.lit(spec.feed).alias("feed"), "files_total", "files_rejected", "rows_loaded", "rows_rejected")
 
 
-def read_feed_csv(spark: SparkSession, paths: list[str] | str, spec: FeedSpec) -> DataFrame:
-    """Read headed CSV files of one feed into the feed-table shape.
+def read_feed_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
+    """Lines of the headed CSV files below ``folder`` in the shape of the feed's table.
 
-    Cells bind by header name, are kept as text (an absent column is NULL) and
-    get ``file_name`` and a 1-based ``line_no`` in file order. Line numbers are
-    computed per file split (a window bounded by the split size) plus the row
-    count of the file's earlier splits, so a huge file is never one task.
+    Cells bind by header name and stay text; an empty cell and a column that the
+    file lacks are NULL. The header line itself comes as line 0, and ``header``
+    holds the file's column names. A record never spans lines.
     """
-    from pyspark.sql import Window
+    lines = read_file_lines(spark, folder).select(
+        F.col("file_path").alias("file_name"),
+        (F.col("line_no") - 1).alias("line_no"),
+        split_cells(F.regexp_replace(F.col("line").cast("string"), r"^\x{FEFF}", "")).alias("cells"),
+    )
+    headers = lines.where(F.col("line_no") == 0).select("file_name", F.col("cells").alias("header"))
 
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .csv(paths)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_blk"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+    def cell(name: str):
+        place = F.array_position("header", F.lit(name)).cast("int")
+        value = F.when(place > 0, F.try_element_at("cells", place))
+        return F.when(F.col("line_no") > 0, F.nullif(value, F.lit("")))
+
+    return lines.join(headers, "file_name").select(
+        "file_name", "line_no", "header", *[cell(c).alias(c) for c in spec.columns]
     )
-    for c in spec.columns:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    in_split = raw.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("file_name", "_blk").orderBy("_mid"))
+
+
+def file_report(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per CSV file of ``read_feed_files``: loaded or rejected, why, and the filled cells per column."""
+    known = F.array(*[F.lit(c) for c in spec.columns])
+    unknown = F.size(F.array_except("header", known)) > 0
+    data = F.col("line_no") > 0
+    filled = F.map_from_arrays(known, F.array(*[F.count(F.when(data, F.col(c))) for c in spec.columns]))
+    files = lines.groupBy("file_name", "header").agg(F.count_if(data).alias("rows"), filled.alias("filled"))
+    reasons = feed_violations(lines.where(data), spec).groupBy("file_name").agg(F.collect_set("reason").alias("found"))
+    none = F.array().cast("array<string>")
+    judged = files.join(reasons, "file_name", "left").withColumn(
+        "reasons",
+        F.array_sort(F.concat(F.coalesce("found", none), F.when(unknown, F.array(F.lit("unknown_column"))).otherwise(none))),
     )
-    splits = in_split.groupBy("file_name", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = splits.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return in_split.join(offsets, ["file_name", "_blk"]).select(
+    loaded = F.size("reasons") == 0
+    return judged.select(
+        F.lit(spec.feed).alias("feed"),
         "file_name",
-        (F.col("_off") + F.col("_pos")).cast("long").alias("line_no"),
-        *[F.col(c).cast("string") for c in spec.columns],
+        F.when(loaded, "loaded").otherwise("rejected").alias("status"),
+        F.when(loaded, F.col("rows")).otherwise(0).alias("rows_loaded"),
+        "reasons",
+        F.map_filter("filled", lambda name, _: loaded & F.array_contains("header", name)).alias("filled"),
     )

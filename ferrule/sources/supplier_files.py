@@ -16,13 +16,15 @@ Spark expressions:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrule.operators.keys import broadcast_if_small
+from ferrule.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -133,10 +135,26 @@ _CP1251_HIGH = bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")
 _LATIN1_HIGH = bytes(range(0x80, 0x100)).decode("latin-1")
 _CP1251_UNDEFINED = "\x98"
 
-# One CSV field after its comma (the record gets a leading comma, so no match
-# is ever empty): quoted with doubled quotes inside, or bare. Possessive, so a
-# long cell neither backtracks nor recurses.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+
+
+@dataclass(frozen=True)
+class DeliveryLayout:
+    """How one supplier's files of one delivery day differ from plain comma-separated ones."""
+
+    profile: str
+    day: date
+    delimiter: str = ","
+    skip_lines: int = 0
+
+
+def _csv_field(delimiter: str) -> str:
+    """One CSV field after its delimiter: quoted with doubled quotes inside, or bare.
+
+    The record gets a leading delimiter, so no match is ever empty. Possessive,
+    so a long cell neither backtracks nor recurses.
+    """
+    sep = re.escape(delimiter)
+    return rf'{sep}("[^"]*+(?:""[^"]*+)*+"|[^{sep}]*)'
 
 
 def profile_of(path: Column) -> Column:
@@ -171,17 +189,6 @@ def discover_files(files: DataFrame, profile: SupplierProfile, run_date: date, p
     )
 
 
-def list_object_store_files(spark: SparkSession, root: str, profile: SupplierProfile, run_date: date) -> DataFrame:
-    """List a profile's ``*.csv`` files of a run day on any Hadoop file system.
-
-    Uses the ``binaryFile`` source for its listing only (the content column is
-    never selected, so file bodies are not read).
-    """
-    folder = f"{root.rstrip('/')}/{day_folder(profile, run_date)}"
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return listing.select(F.col("path").alias("file_path"))
-
-
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """Lines of catalog CSV files as text: (source_file, profile, line_no, text, decodable)."""
     path = F.col("file_path")
@@ -216,9 +223,49 @@ def csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_cells(text: Column) -> Column:
-    """Cells of one CSV record: comma separated, '"' quoted, doubled quotes inside quotes."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
+def parse_files(lines: DataFrame, layouts: tuple[DeliveryLayout, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Records and outcomes of whole supplier files: a file with any fault gives no record.
+
+    Returns ``records`` as ``csv_records`` does, and ``files`` with (source_file,
+    profile, header, error). A file fails if a line can't be decoded, if it has
+    no header, or if a record has another number of fields than the header.
+    The split lines are pinned, so every file is decoded once.
+    """
+    checkpoint_root(lines.sparkSession)
+    cells, skipped = split_cells(F.col("text")), F.lit(0)
+    for layout in layouts:
+        here = F.col("source_file").startswith(day_folder(PROFILES[layout.profile], layout.day))
+        cells = F.when(here, split_cells(F.col("text"), layout.delimiter)).otherwise(cells)
+        skipped = F.when(here, F.lit(layout.skip_lines)).otherwise(skipped)
+    place = F.col("line_no") - skipped
+    split = (
+        decoded_lines(lines)
+        .select("source_file", "profile", "line_no", place.alias("place"), cells.alias("cells"), "decodable")
+        .checkpoint()
+    )
+    fields = F.when(F.col("place") > 1, F.size("cells"))
+    per_file = split.groupBy("source_file", "profile").agg(
+        F.max(F.when(F.col("place") == 1, F.col("cells"))).alias("header"),
+        F.bool_and("decodable").alias("decodable"),
+        F.min(fields).alias("fewest"),
+        F.max(fields).alias("most"),
+    )
+    width = F.size("header")
+    files = per_file.select(
+        "source_file", "profile", "header",
+        F.when(~F.col("decodable"), "cannot decode file")
+        .when(F.col("header").isNull(), "no header")
+        .when((F.col("fewest") != width) | (F.col("most") != width), "records do not match the header")
+        .alias("error"),
+    ).checkpoint()
+    good = files.where(F.col("error").isNull()).select("source_file", "header")
+    records = split.where(F.col("place") > 1).join(broadcast_if_small(good), "source_file")
+    return records.select("source_file", "profile", "line_no", "header", "cells", "decodable"), files
+
+
+def split_cells(text: Column, delimiter: str = ",") -> Column:
+    """Cells of one CSV record: delimited, '"' quoted, doubled quotes inside quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(_csv_field(delimiter)), 1)
     return F.transform(
         raw,
         lambda f: F.when(
