@@ -283,3 +283,41 @@ def stock_movements(mapped: DataFrame) -> DataFrame:
         "source_file", "line_no", "warehouse", "operation_type",
         sku.alias("sku"), quantity.alias("quantity"), F.col("quantity").alias("quantity_text"), reason.alias("reason"),
     )
+
+
+# What makes a new version of an article when it changes.
+VERSION_COLS = ["name", "category", "subcategory", "material", "manufacturer", "country"]
+HISTORY_COLS = ["source_system", "sku", "valid_from", "valid_to", "is_current", *VERSION_COLS]
+OPEN_END = date(9999, 12, 31)
+
+
+def add_delivery(history: DataFrame, rows: DataFrame, day: date) -> DataFrame:
+    """``history`` with the catalog rows delivered on ``day`` merged in.
+
+    An article whose record changed gets a new version and its current one ends
+    the day before; one that is missing stays as it is. ``checked_on`` keeps the
+    last delivery day of each article, so a day that is added again changes
+    nothing. If several files hold an article, the first by name counts.
+    """
+    keys = ["source_system", "sku"]
+    delivered = rows.groupBy(*keys).agg(F.min_by(F.struct(*VERSION_COLS), F.col("source_file")).alias("_new"))
+    current = history.where("is_current").select(*keys, F.struct(*VERSION_COLS).alias("_old"), F.col("checked_on").alias("_seen"))
+    news = (
+        delivered.join(current, keys, "left")
+        .where(F.col("_seen").isNull() | (F.col("_seen") < F.lit(day)))
+        .select(*keys, "_new", (~F.col("_old").eqNullSafe(F.col("_new"))).alias("_changed"))
+    )
+    checked = F.col("is_current") & F.col("_changed").isNotNull()
+    ended = F.col("is_current") & F.coalesce("_changed", F.lit(False))
+    kept = history.join(news.drop("_new"), keys, "left").withColumns(
+        {
+            "valid_to": F.when(ended, F.date_sub(F.lit(day), 1)).otherwise(F.col("valid_to")),
+            "checked_on": F.when(checked, F.lit(day)).otherwise(F.col("checked_on")),
+            "is_current": F.col("is_current") & ~ended,
+        }
+    )
+    added = news.where("_changed").select(
+        *keys, F.lit(day).alias("valid_from"), F.lit(OPEN_END).alias("valid_to"), F.lit(True).alias("is_current"),
+        "_new.*", F.lit(day).alias("checked_on"),
+    )
+    return kept.select(*added.columns).unionByName(added)

@@ -158,6 +158,27 @@ def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each supplier article, with the days it was valid.
+
+    Deliveries are added day by day; the history after each day is a table of
+    its own in a fresh folder, which the next day reads.
+    """
+    records, _ = sf.parse_files(_all_deliveries(spark, root), sf.DELIVERY_LAYOUTS)
+    articles = cat.conform(cat.map_columns(records.where(F.col("profile") != "warehouse_movements"), DEFAULT_RUN_DATE))
+    rows = cat.dedup_catalog(articles).withColumn("day", sf.delivery_day(F.col("source_file"))).checkpoint()
+    days = sorted(r["day"] for r in rows.select("day").dropna().distinct().collect())
+    target = scratch_path(spark, "catalog-history")
+    texts = ", ".join(f"{c} string" for c in cat.VERSION_COLS)
+    history = spark.createDataFrame(
+        [], f"source_system string, sku string, valid_from date, valid_to date, is_current boolean, {texts}, checked_on date"
+    )
+    for day in days:
+        cat.add_delivery(history, rows.where(F.col("day") == F.lit(day)), day).write.parquet(f"{target}/{day}")
+        history = spark.read.parquet(f"{target}/{day}")
+    return history.select(*cat.HISTORY_COLS)
+
+
 def catalog_from_files(
     spark: SparkSession, store: str, target: str, run_date: date, layouts: tuple[sf.DeliveryLayout, ...] = ()
 ) -> DataFrame:

@@ -147,6 +147,10 @@ class DeliveryLayout:
     skip_lines: int = 0
 
 
+# Deliveries that left their profile's usual layout.
+DELIVERY_LAYOUTS = (DeliveryLayout("german_catalog", date(2024, 4, 9), ";", 2),)
+
+
 def _csv_field(delimiter: str) -> str:
     """One CSV field after its delimiter: quoted with doubled quotes inside, or bare.
 
@@ -176,6 +180,12 @@ def day_folder(profile: SupplierProfile, run_date: date) -> str:
     return f"{profile.prefix}/year={run_date.year:04d}/month={run_date.month:02d}/day={run_date.day:02d}/"
 
 
+def delivery_day(path: Column) -> Column:
+    """The day in the date folders of a path, NULL if there is none."""
+    parts = [F.regexp_extract(path, r"/year=(\d{4})/month=(\d{2})/day=(\d{2})/", i) for i in (1, 2, 3)]
+    return F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd")
+
+
 def discover_files(files: DataFrame, profile: SupplierProfile, run_date: date, path_col: str = "file_path") -> DataFrame:
     """The profile's CSV files of a run day, directly in its day folder."""
     folder = day_folder(profile, run_date)
