@@ -9,16 +9,14 @@ latest sample of the table, a scalar subquery).
 
 How the plans scale:
 
-* Grid values: each sample is exploded onto the grid times it can serve (at
-  most lookback/step of them) and the latest sample per (series, t) is kept
-  with ``max_by``. The aggregation combines map-side and is keyed by time, so
-  one series with a third of all samples is still spread over many tasks.
-* Counter resets need each sample's predecessor. That is a window over
-  (series, hour bucket), bounded by the samples of one hour; the first sample
-  of a bucket takes the last sample of the series' previous non-empty bucket
-  from a per-bucket summary (rows/240 for 15 s scrapes).
-* Range functions (rate, increase, irate) explode each sample onto the grid
-  times whose range holds it and aggregate per (series, t), as above.
+* Each series is cut into hours, and every hour also gets the samples of the
+  look-back before it. One shuffle by (series, hour) then answers all grid
+  times, and a series with a third of all samples is spread over its hours.
+* A grid value comes from the sample that is the latest at its time: each
+  sample yields only the steps until the next one, so nothing is aggregated.
+* Range functions (rate, increase) need the first and the last sample of every
+  range, their places and the resets summed so far; the samples between them
+  are never copied.
 """
 
 from __future__ import annotations
@@ -26,14 +24,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ferrule.functions.labels import key_to_map, label, label_key, parse_labels
 
 GRID_START = datetime(2024, 3, 18, 0, 0, 0, tzinfo=timezone.utc)
 SECOND = 1_000_000
-_BUCKET_US = 3600 * SECOND
+_PIECE_US = 3600 * SECOND
 
 
 def _micros(dt: datetime) -> int:
@@ -80,10 +78,10 @@ class Grid:
     def t_of(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.start_us) + k * F.lit(self.step_us))
 
-    def steps_covering(self, ts_us: Column, span_us: int) -> Column:
-        """Grid indices k with ts <= t < ts + span and t <= end."""
-        lo = F.greatest(F.ceil((ts_us - F.lit(self.start_us)) / F.lit(self.step_us)), F.lit(0)).cast("long")
-        hi_t = F.least(ts_us + F.lit(span_us - 1), self.end_us)
+    def steps_between(self, from_us: Column, until_us: Column) -> Column:
+        """Grid indices k with from <= t < until and t <= end."""
+        lo = F.greatest(F.ceil((from_us - F.lit(self.start_us)) / F.lit(self.step_us)), F.lit(0)).cast("long")
+        hi_t = F.least(until_us - 1, self.end_us)
         hi = F.floor((hi_t - F.lit(self.start_us)) / F.lit(self.step_us)).cast("long")
         return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
 
@@ -128,121 +126,100 @@ def select_metric(samples: DataFrame, metric: str, matchers: list[tuple[str, str
     return out
 
 
+def _in_piece() -> WindowSpec:
+    return Window.partitionBy("metric", "lkey", "piece").orderBy("ts_us")
+
+
+def _pieces(samples: DataFrame, span_us: int) -> DataFrame:
+    """Distinct samples in hour-long pieces of their series, each led by the ``span_us`` before it.
+
+    A piece answers the grid times of its own hour without looking at any other.
+    Adds the time of the next sample, and the piece's first and last moment.
+    """
+    hours = F.sequence(F.floor(F.col("ts_us") / _PIECE_US), F.floor((F.col("ts_us") + F.lit(span_us - 1)) / _PIECE_US))
+    spread = samples.withColumn("piece", F.explode(hours)).withColumn("next_us", F.lead("ts_us").over(_in_piece()))
+    distinct = spread.where(F.col("next_us").isNull() | (F.col("next_us") > F.col("ts_us")))
+    return distinct.withColumns({"from_us": F.col("piece") * _PIECE_US, "until_us": (F.col("piece") + 1) * _PIECE_US})
+
+
+def _steps_as_latest(grid: Grid, span_us: int) -> Column:
+    """Grid steps at which a sample is the latest one within the span."""
+    return grid.steps_between(F.greatest("ts_us", "from_us"), F.least("next_us", F.col("ts_us") + F.lit(span_us), "until_us"))
+
+
 def grid_values(samples: DataFrame, grid: Grid, lookback_s: float = 300) -> DataFrame:
     """Latest sample in (t - lookback, t] per series and grid time: (metric, lkey, k, t, value, sample_ts)."""
     span = int(lookback_s * SECOND)
-    exploded = samples.select(
-        "metric", "lkey", "ts", "value", F.explode(grid.steps_covering(F.col("ts_us"), span)).alias("k")
-    )
-    latest = exploded.groupBy("metric", "lkey", "k").agg(
-        F.max_by(F.struct("value", "ts"), F.col("ts")).alias("_s")
-    )
-    return latest.select(
-        "metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), F.col("_s.value").alias("value"),
-        F.col("_s.ts").alias("sample_ts"),
-    )
+    served = _pieces(samples, span).withColumn("k", F.explode(_steps_as_latest(grid, span)))
+    return served.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), "value", F.col("ts").alias("sample_ts"))
 
 
-def with_previous(samples: DataFrame) -> DataFrame:
-    """Distinct samples with their series predecessor: adds prev_ts_us and prev_value."""
-    series = ["metric", "lkey"]
-    b = samples.withColumn("_b", F.floor(F.col("ts_us") / F.lit(_BUCKET_US)).cast("long"))
-    w = Window.partitionBy(*series, "_b").orderBy("ts_us")
-    distinct = b.withColumn("_dup", F.lag("ts_us").over(w) == F.col("ts_us")).where(
-        F.col("_dup").isNull() | ~F.col("_dup")
-    ).drop("_dup")
-    inner = distinct.withColumn("_pv", F.lag("value").over(w)).withColumn("_pt", F.lag("ts_us").over(w))
-    last_per_bucket = distinct.groupBy(*series, "_b").agg(
-        F.max_by(F.struct(F.col("ts_us").alias("t"), F.col("value").alias("v")), F.col("ts_us")).alias("_last")
-    )
-    prev_bucket = last_per_bucket.withColumn(
-        "_prev_last", F.lag("_last").over(Window.partitionBy(*series).orderBy("_b"))
-    ).select(*series, "_b", "_prev_last")
-    joined = inner.join(prev_bucket, [*series, "_b"], "left")
-    return joined.select(
-        *series,
-        "ts",
-        "ts_us",
-        "value",
-        F.coalesce(F.col("_pt"), F.col("_prev_last.t")).alias("prev_ts_us"),
-        F.when(F.col("_pt").isNotNull(), F.col("_pv")).otherwise(F.col("_prev_last.v")).alias("prev_value"),
-    )
+def _with_previous(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumns({"prev_us": F.lag("ts_us").over(_in_piece()), "prev_value": F.lag("value").over(_in_piece())})
 
 
-def _range_aggregate(prev: DataFrame, grid: Grid, range_s: float) -> DataFrame:
-    span = int(range_s * SECOND)
-    reset_add = F.when(F.col("prev_value").isNotNull() & (F.col("value") < F.col("prev_value")), F.col("prev_value")).otherwise(
-        F.lit(0.0)
-    )
-    exploded = prev.select(
-        "metric",
-        "lkey",
-        "ts_us",
-        "value",
-        "prev_ts_us",
-        "prev_value",
-        reset_add.alias("reset_add"),
-        F.explode(grid.steps_covering(F.col("ts_us"), span)).alias("k"),
+def _range_ends(samples: DataFrame, grid: Grid, span_us: int) -> DataFrame:
+    """First and last sample of (t - span, t] per series and grid time, the samples between them and their resets.
+
+    Samples are numbered and resets summed along each piece, so the two ends
+    of a range tell everything about it.
+    """
+    reset = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(0.0)
+    counted = _with_previous(_pieces(samples, span_us)).withColumn("reset", reset).withColumns(
+        {"place": F.row_number().over(_in_piece()), "resets": F.sum("reset").over(_in_piece().rowsBetween(Window.unboundedPreceding, 0))}
     )
-    return exploded.groupBy("metric", "lkey", "k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by(F.struct("ts_us", "value", "reset_add"), F.col("ts_us")).alias("first"),
-        F.max_by(F.struct("ts_us", "value", "prev_ts_us", "prev_value"), F.col("ts_us")).alias("last"),
-        F.sum("reset_add").alias("resets"),
+    leaves = F.col("ts_us") + F.lit(span_us)
+    as_first = grid.steps_between(F.greatest("ts_us", F.col("prev_us") + F.lit(span_us), "from_us"), F.least(leaves, F.col("until_us")))
+    role = lambda first, steps: F.struct(F.lit(first).alias("first"), steps.alias("steps"))
+    roles = F.inline(F.array(role(True, as_first), role(False, _steps_as_latest(grid, span_us))))
+    ends = counted.select("metric", "lkey", "piece", "ts_us", "value", "place", "resets", roles).withColumn("k", F.explode("steps"))
+    of = lambda name, first: F.max(F.when(F.col("first") == F.lit(first), F.col(name)))
+    return ends.groupBy("metric", "lkey", "piece", "k").agg(
+        *[of(c, True).alias(f"first_{c}") for c in ("ts_us", "value")], *[of(c, False).alias(f"last_{c}") for c in ("ts_us", "value")],
+        (of("place", False) - of("place", True) + 1).alias("n"), (of("resets", False) - of("resets", True)).alias("resets"),
     )
 
 
-def extrapolated_increase(agg: DataFrame, grid: Grid, range_s: float) -> DataFrame:
-    """Counter increase over (t - range, t], corrected for resets and extrapolated to the edges."""
+def extrapolated_increase(ends: DataFrame, grid: Grid, range_s: float) -> DataFrame:
+    """Growth over (t - range, t], corrected for resets and extrapolated to the edges of the range.
+
+    ``ends`` has the time and value of the first and last sample of each range,
+    their number ``n`` and the ``resets`` between them.
+    """
     t_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
-    first_v, last_v = F.col("first.value"), F.col("last.value")
-    growth = last_v - first_v + (F.col("resets") - F.col("first.reset_add"))
-    sampled = (F.col("last.ts_us") - F.col("first.ts_us")) / F.lit(SECOND)
+    growth = F.col("last_value") - F.col("first_value") + F.col("resets")
+    sampled = (F.col("last_ts_us") - F.col("first_ts_us")) / F.lit(SECOND)
     gap = sampled / (F.col("n") - 1)
-    to_start = (F.col("first.ts_us") - (t_us - F.lit(int(range_s * SECOND)))) / F.lit(SECOND)
-    to_end = (t_us - F.col("last.ts_us")) / F.lit(SECOND)
-    threshold = gap * 1.1
-    start_ext = F.when(to_start < threshold, to_start).otherwise(gap / 2)
-    zero_cap = sampled * first_v / growth
-    start_ext = F.when((growth > 0) & (first_v >= 0) & (zero_cap < start_ext), zero_cap).otherwise(start_ext)
-    end_ext = F.when(to_end < threshold, to_end).otherwise(gap / 2)
-    increase = growth * (sampled + start_ext + end_ext) / sampled
-    return agg.where(F.col("n") >= 2).select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), increase.alias("increase"))
+    to_start = (F.col("first_ts_us") - (t_us - F.lit(int(range_s * SECOND)))) / F.lit(SECOND)
+    to_end = (t_us - F.col("last_ts_us")) / F.lit(SECOND)
+    start_ext = F.when(to_start < gap * 1.1, to_start).otherwise(gap / 2)
+    # A counter starts at zero, so it can't have grown for longer than it took to get there.
+    from_zero = sampled * F.col("first_value") / growth
+    start_ext = F.when((growth > 0) & (F.col("first_value") >= 0) & (from_zero < start_ext), from_zero).otherwise(start_ext)
+    end_ext = F.when(to_end < gap * 1.1, to_end).otherwise(gap / 2)
+    value = growth * (sampled + start_ext + end_ext) / sampled
+    return ends.where(F.col("n") >= 2).select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), value.alias("value"))
 
 
 def counter_increase(samples: DataFrame, grid: Grid, range_s: float = 600) -> DataFrame:
     """(metric, lkey, k, t, value): extrapolated growth over the range at each grid time."""
-    agg = _range_aggregate(with_previous(samples), grid, range_s)
-    return extrapolated_increase(agg, grid, range_s).withColumnRenamed("increase", "value")
+    return extrapolated_increase(_range_ends(samples, grid, int(range_s * SECOND)), grid, range_s)
 
 
 def counter_rate(samples: DataFrame, grid: Grid, range_s: float = 300) -> DataFrame:
     """(metric, lkey, k, t, value): extrapolated per-second growth over the range."""
-    agg = _range_aggregate(with_previous(samples), grid, range_s)
-    inc = extrapolated_increase(agg, grid, range_s)
-    return inc.select("metric", "lkey", "k", "t", (F.col("increase") / F.lit(float(range_s))).alias("value"))
+    return counter_increase(samples, grid, range_s).withColumn("value", F.col("value") / F.lit(float(range_s)))
 
 
 def counter_irate(samples: DataFrame, grid: Grid, range_s: float = 300) -> DataFrame:
     """(metric, lkey, k, t, value): slope of the last two samples in (t - range, t]."""
-    prev = with_previous(samples)
     span = int(range_s * SECOND)
-    exploded = prev.select(
-        "metric", "lkey", "ts_us", "value", "prev_ts_us", "prev_value",
-        F.explode(grid.steps_covering(F.col("ts_us"), span)).alias("k"),
-    )
-    agg = exploded.groupBy("metric", "lkey", "k").agg(
-        F.max_by(F.struct("ts_us", "value", "prev_ts_us", "prev_value"), F.col("ts_us")).alias("last")
-    )
-    t_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
-    in_range = F.col("last.prev_ts_us") > (t_us - F.lit(span))
-    growth = F.when(F.col("last.value") < F.col("last.prev_value"), F.col("last.value")).otherwise(
-        F.col("last.value") - F.col("last.prev_value")
-    )
-    rate = growth / ((F.col("last.ts_us") - F.col("last.prev_ts_us")) / F.lit(SECOND))
-    return agg.where(F.col("last.prev_ts_us").isNotNull() & in_range).select(
-        "metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), rate.alias("value")
-    )
+    pairs = _with_previous(_pieces(samples, span))
+    steps = grid.steps_between(F.greatest("ts_us", "from_us"), F.least("next_us", F.col("prev_us") + F.lit(span), "until_us"))
+    growth = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
+    rate = growth / ((F.col("ts_us") - F.col("prev_us")) / F.lit(SECOND))
+    served = pairs.where(F.col("prev_us").isNotNull()).select("metric", "lkey", F.explode(steps).alias("k"), rate.alias("value"))
+    return served.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), "value")
 
 
 def aggregate_by(values: DataFrame, fn: str, by: list[str]) -> DataFrame:

@@ -113,16 +113,13 @@ def start_counter_rate(
             "lkey",
             (F.unix_micros(F.col("w.end")) / F.lit(step_s * S.SECOND)).cast("long").alias("k"),
             F.size("_p").alias("n"),
-            F.struct(
-                F.col("_p")[0]["ts_us"].alias("ts_us"), F.col("_p")[0]["value"].alias("value"),
-                F.lit(0.0).alias("reset_add"),
-            ).alias("first"),
-            F.element_at("_p", -1).alias("last"),
+            F.col("_p")[0]["ts_us"].alias("first_ts_us"), F.col("_p")[0]["value"].alias("first_value"),
+            F.element_at("_p", -1)["ts_us"].alias("last_ts_us"), F.element_at("_p", -1)["value"].alias("last_value"),
             F.when(F.size("_p") >= 2, F.expr(_RESETS)).alias("resets"),
         )
-        keyed = agg.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), F.col("last.ts_us").alias("last_us"))
+        keyed = agg.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), F.col("last_ts_us").alias("last_us"))
         inc = S.extrapolated_increase(agg, grid, range_s).select(
-            "metric", "lkey", "t", (F.col("increase") / F.lit(float(range_s))).alias("value")
+            "metric", "lkey", "t", (F.col("value") / F.lit(float(range_s))).alias("value")
         )
         rows = keyed.join(inc, ["metric", "lkey", "t"], "left").select("metric", "lkey", "t", "value", "last_us")
         rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
