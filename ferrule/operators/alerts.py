@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.labels import key_to_map, label_key, with_labels
 from ferrule.operators import series as S
+from ferrule.session import scratch_path
 
 SCHEDULER_STACK_LABELS = {"cluster": "airflow-swarm", "environment": "production"}
 HOST_STACK_LABELS = {"monitor": "docker-host-alpha"}
@@ -173,7 +174,7 @@ ALERT_COLS = ["alertname", "severity", "labels", "t", "value", "active_since", "
 
 
 def evaluate_rule(
-    samples: DataFrame, rule: AlertRule, end_source: DataFrame | None = None, end_us: int | None = None
+    samples: DataFrame, rule: AlertRule, end_source: DataFrame | None = None, end_us: F.Column | None = None
 ) -> DataFrame:
     """Pending and firing rows of one rule on its grid.
 
@@ -219,9 +220,13 @@ def describe(rule: AlertRule) -> F.Column:
 def evaluate_all(samples: DataFrame, rules: list[AlertRule] = ALERT_RULES) -> DataFrame:
     """Union of every rule's rows with a filled description.
 
-    The grids of all rules end at the same latest sample time, computed once.
+    The samples are written once, one folder for each metric, and every rule
+    reads only its own metrics. All grids end at the same latest sample time.
     """
-    end_us = S.Grid.latest_us(samples)
+    path = scratch_path(samples.sparkSession, "samples")
+    samples.write.partitionBy("metric").parquet(path)
+    samples = samples.sparkSession.read.schema(samples.schema).parquet(path)
+    end_us = F.lit(samples.agg(F.max("ts_us")).first()[0])
     out = None
     for r in rules:
         df = evaluate_rule(samples, r, end_us=end_us).withColumn("description", describe(r))

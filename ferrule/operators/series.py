@@ -50,8 +50,8 @@ class Grid:
     end_us: Column
 
     @staticmethod
-    def latest_us(samples: DataFrame) -> int | None:
-        """The latest sample time in microseconds (one aggregate job, one number to the driver)."""
+    def latest_us(samples: DataFrame) -> Column:
+        """The latest sample time in microseconds, as a subquery of one row."""
         return samples.select(F.max(F.unix_micros(F.col("ts").cast("timestamp")))).scalar()
 
     @staticmethod
@@ -60,7 +60,7 @@ class Grid:
         step_seconds: float = 15,
         start: datetime = GRID_START,
         end: datetime | None = None,
-        end_us: int | None = None,
+        end_us: Column | None = None,
     ):
         """Grid from ``start`` to ``end`` (default: the latest ts of ``samples``).
 

@@ -20,7 +20,7 @@ from ferrule.operators.keys import broadcast_if_small
 from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table, run_date_of, scratch_path
 from ferrule.sources import supplier_files as sf
 from ferrule.sources.lines import read_file_lines
-from ferrule.sources.sinks import export_csv_per_file, write_append, write_jdbc_batches
+from ferrule.sources.sinks import export_csv_per_file, new_version, write_append, write_jdbc_batches
 
 DEFAULT_RUN_DATE = run_date_of(DEFAULT_RUN_TS)
 
@@ -112,10 +112,17 @@ def catalog_load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_quality_log(
-    spark: SparkSession, root: str, run_date: date = DEFAULT_RUN_DATE, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession, root: str, run_date: date = DEFAULT_RUN_DATE, run_ts: datetime = DEFAULT_RUN_TS, target: str | None = None
 ) -> DataFrame:
-    """Audit rows of one catalog run, one per file with stats."""
-    return cat.load_quality_log(catalog_load_stats(spark, root), run_date, run_ts)
+    """Audit rows of one catalog run, one per file with stats.
+
+    They are appended to ``<target>/load_quality``, by default in a folder of
+    the checkpoint root.
+    """
+    folder = target or f"{checkpoint_root(spark).rstrip('/')}/catalog"
+    rows = cat.load_quality_log(catalog_load_stats(spark, root), run_date, run_ts).checkpoint()
+    write_append(rows, f"{folder}/load_quality")
+    return rows
 
 
 def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +316,7 @@ def run_catalog(
     Writes: the catalog (appended through ``sink``, a Parquet table at
     ``<target>/nomenclature`` by default), the load-quality rows
     (``<target>/load_quality``, appended) and one normalised CSV per file
-    (``<target>/export``). Returns ``catalog``, ``manifest``, ``summary`` and
+    (a new folder in ``<target>/export``). Returns ``catalog``, ``manifest``, ``summary`` and
     ``exported`` DataFrames.
     """
     run = plan_catalog(lines, run_date, profiles, pin=True)
@@ -324,7 +331,7 @@ def run_catalog(
         run.stats.join(good, "source_file", "left_semi"), run_date or DEFAULT_RUN_DATE, run_ts
     )
     write_append(quality, f"{target}/load_quality")
-    exported = export_csv_per_file(rows, f"{target}/export")
+    exported = export_csv_per_file(rows, new_version(f"{target}/export"))
     return {
         "catalog": rows,
         "manifest": manifest,

@@ -293,6 +293,5 @@ def alert_notification_chain(spark: SparkSession, root: str) -> DataFrame:
         "value",
     )
     checkpoint_root(spark)
-    combined = samples.unionByName(failed).checkpoint(eager=True)
-    firing = A.evaluate_all(combined).where(F.col("state") == "firing").select(*A.ALERT_COLS).checkpoint(eager=True)
+    firing = A.evaluate_all(samples.unionByName(failed)).where(F.col("state") == "firing").select(*A.ALERT_COLS).checkpoint(eager=True)
     return A.notifications(A.route(A.inhibit(firing)))

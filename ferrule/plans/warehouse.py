@@ -2,15 +2,18 @@
 
 Each public function takes ``(spark, root)``: ``root`` is a folder holding the
 feed tables as ``<name>.parquet``. They build the layers the query needs and
-return its DataFrame. ``refresh_warehouse`` runs the whole chain and writes
-every layer in full, reading each layer back from disk so later layers start
-from short lineages.
+return its DataFrame. Loads, dimensions, facts and marts also replace their
+table, named like the function, below ``target`` (by default a folder of the
+checkpoint root). ``refresh_warehouse`` runs the whole chain and reads each
+layer back from disk, so later layers start from short lineages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,24 @@ from pyspark.sql import functions as F
 from ferrule.operators import dimensions as dims
 from ferrule.operators import facts
 from ferrule.operators import marts
-from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table, scratch_path
+from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table
 from ferrule.sources import feeds as feedsrc
-from ferrule.sources.sinks import write_full_refresh
+from ferrule.sources.sinks import read_current, replace_table
+
+
+def table_folder(spark: SparkSession) -> str:
+    """Where jobs keep their tables unless told otherwise."""
+    return f"{checkpoint_root(spark).rstrip('/')}/warehouse"
+
+
+def stored(job: Callable[..., DataFrame], sort_by: list[str] | None = None) -> Callable[..., DataFrame]:
+    """The job with one step more: its rows replace the table of its name below ``target``."""
+
+    @wraps(job)
+    def run(spark: SparkSession, root: str, *args, target: str | None = None, **options) -> DataFrame:
+        return replace_table(job(spark, root, *args, **options), f"{target or table_folder(spark)}/{job.__name__}", sort_by)
+
+    return run
 
 
 def calendar_span(sales_feed: DataFrame) -> tuple[date, date]:
@@ -105,7 +123,7 @@ def _load(feed: str):
 
     run.__name__ = feedsrc.FEEDS[feed].query
     run.__doc__ = f"Typed raw table of the accepted files of ``{feed}``."
-    return run
+    return stored(run)
 
 
 load_raw_sales = _load("feed_sales")
@@ -123,6 +141,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+@stored
 def feed_violations(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine report: every cell of the six feeds that breaks its rule, with the reason."""
     return _union_all(
@@ -145,7 +164,7 @@ def feed_load_counts(spark: SparkSession, root: str) -> DataFrame:
 def load_feeds_from_csv(spark: SparkSession, store: str, target: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Loads the CSV files below ``<store>/<feed>`` into the six raw tables below ``target``.
 
-    All files are judged before the first table is overwritten. Returns one row
+    All files are judged before the first table is replaced. Returns one row
     per file: what was loaded, or why it was rejected.
     """
     checkpoint_root(spark)
@@ -154,28 +173,32 @@ def load_feeds_from_csv(spark: SparkSession, store: str, target: str, run_ts: da
     for feed, spec in feedsrc.FEEDS.items():
         rejected = report.where((F.col("feed") == feed) & (F.col("status") == "rejected")).select("file_name")
         accepted = lines[feed].where(F.col("line_no") > 0).join(rejected, "file_name", "left_anti")
-        write_full_refresh(feedsrc.typed_rows(accepted, spec, run_ts), f"{target}/{spec.query}")
+        replace_table(feedsrc.typed_rows(accepted, spec, run_ts), f"{target}/{spec.query}")
     return report
 
 
 # ---- dimensions and facts ---------------------------------------------------
 
 
+@stored
 def dim_clients(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current clients dimension."""
     return Layers(spark, root, run_ts).clients()
 
 
+@stored
 def dim_products(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current products dimension."""
     return Layers(spark, root, run_ts).products()
 
 
+@stored
 def dim_warehouses(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current warehouses dimension."""
     return Layers(spark, root, run_ts).warehouses()
 
 
+@stored
 def dim_suppliers(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current suppliers dimension."""
     return Layers(spark, root, run_ts).suppliers()
@@ -186,6 +209,7 @@ def dim_date(spark: SparkSession, root: str, start: date | None = None, end: dat
     return Layers(spark, root, start=start, end=end).dates()
 
 
+@partial(stored, sort_by=["date_id"])
 def fact_sales(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -193,6 +217,7 @@ def fact_sales(
     return Layers(spark, root, run_ts, start, end).sales()
 
 
+@stored
 def fact_purchases(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Purchases fact keyed by supplier, product and warehouse; unknown codes dropped."""
     return Layers(spark, root, run_ts).purchases()
@@ -204,21 +229,20 @@ def _file_day(col: str = "file_name"):
 
 
 def replace_day_sales(
-    spark: SparkSession, root: str, run_date: date = date(2024, 3, 18), run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession, root: str, run_date: date = date(2024, 3, 18), run_ts: datetime = DEFAULT_RUN_TS, target: str | None = None
 ) -> DataFrame:
-    """Daily sales refresh as literally specified: drop the run day, append all incoming rows.
+    """Daily sales refresh as literally specified: drop the run day from the stored fact, append all incoming rows.
 
-    The stored fact is the one built from the feed files exported before the
-    run day; the incoming fact is built from the whole feed.
+    The stored fact is first built from the feed files exported before the run
+    day; the incoming fact comes from the whole feed.
     """
     layers = Layers(spark, root, run_ts)
     raw = layers.raw("feed_sales")
-    before = raw.where(_file_day() < F.lit(run_date))
     args = (layers.clients(), layers.products(), layers.warehouses(), layers.dates(), run_ts)
-    existing = facts.fact_sales_rows(before, *args)
-    incoming = facts.fact_sales_rows(raw, *args)
-    out = facts.replace_day(existing, incoming, "date_id", run_date)
-    return out.withColumn("sale_id", F.monotonically_increasing_id()).select(*facts.SALES_FACT_COLS)
+    table = f"{target or table_folder(spark)}/daily_fact_sales"
+    replace_table(facts.fact_sales(raw.where(_file_day() < F.lit(run_date)), *args), table)
+    out = facts.replace_day(read_current(spark, table).drop("sale_id"), facts.fact_sales_rows(raw, *args), "date_id", run_date)
+    return replace_table(out.withColumn("sale_id", F.monotonically_increasing_id()).select(*facts.SALES_FACT_COLS), table)
 
 
 def sales_unmatched_codes(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -245,6 +269,7 @@ def duplicate_dimension_codes(spark: SparkSession, root: str, run_ts: datetime =
 # ---- marts ------------------------------------------------------------------
 
 
+@stored
 def sales_brand_mart(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -253,6 +278,7 @@ def sales_brand_mart(
     return marts.sales_brand_mart(w.sales(), w.dates(), w.products(), w.clients(), run_ts)
 
 
+@stored
 def sales_warehouse_mart(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -261,6 +287,7 @@ def sales_warehouse_mart(
     return marts.sales_warehouse_mart(w.sales(), w.dates(), w.warehouses(), run_ts)
 
 
+@stored
 def clients_performance_mart(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -269,6 +296,7 @@ def clients_performance_mart(
     return marts.clients_performance_mart(w.clients(), w.sales(), w.products(), run_ts)
 
 
+@stored
 def margin_by_product_mart(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -277,6 +305,7 @@ def margin_by_product_mart(
     return marts.margin_by_product_mart(w.products(), w.sales(), w.purchases(), run_ts)
 
 
+@stored
 def margin_by_client_brand_mart(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -309,16 +338,16 @@ def run_refresh(
 ) -> DataFrame:
     """Feeds -> raw tables -> dimensions and calendar -> facts -> marts, each written in full.
 
-    Every table is written to ``<target>/<table>`` with overwrite, so a rerun
-    replaces and never appends. Later layers read the written tables. Returns
-    one row per written table with its row count.
+    Every table at ``<target>/<table>`` gets new content, so a rerun replaces
+    and never appends; ``read_current`` reads it. Later layers read the written
+    tables. Returns one row per written table with its row count.
     """
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame, sort_by=None) -> DataFrame:
-        path = f"{target.rstrip('/')}/{name}"
-        counts.append((name, write_full_refresh(df, path, sort_by)))
-        return spark.read.parquet(path)
+        table = replace_table(df, f"{target.rstrip('/')}/{name}", sort_by)
+        counts.append((name, table.count()))
+        return table
 
     raw = {}
     for feed, spec in feedsrc.FEEDS.items():
@@ -345,5 +374,5 @@ def run_refresh(
 def refresh_warehouse(
     spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Whole warehouse refresh into a fresh folder under the checkpoint root."""
-    return run_refresh(spark, root, scratch_path(spark, "warehouse"), run_ts, start, end)
+    """Whole warehouse refresh into the default table folder."""
+    return run_refresh(spark, root, table_folder(spark), run_ts, start, end)

@@ -1,47 +1,49 @@
-"""Sinks: full refresh, append, day replacement, CSV export and JDBC batches."""
+"""Sinks: tables kept in versions, append, CSV export and JDBC batches."""
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
-def write_full_refresh(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; returns the rows written.
 
-    The count is taken from an observation of the write itself, so the table is
-    not read again. ``sort_by`` orders the rows on disk (range partitioned).
-    """
-    from pyspark.sql import Observation
+def new_version(table: str) -> str:
+    """A folder below ``table`` that sorts after all versions written before."""
+    return f"{table.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    obs = Observation("rows_written")
-    # Observed above the sort, whose sampling pass reads its input a second time.
-    out = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by]) if sort_by else df
-    out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"])
 
+def replace_table(df: DataFrame, table: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Makes ``df`` the content of the Parquet table at ``table`` and returns it as stored.
 
-def write_append(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the Parquet table at ``path`` with no key check; returns rows appended."""
-    from pyspark.sql import Observation
+    Nothing is deleted: the rows form a new version, which ``read_current``
+    finds from then on; a plain read of ``table`` fails instead of mixing them. So ``df`` may read the table that it replaces, and a
+    run that fails leaves the last good version in use. ``sort_by`` orders the
+    rows on disk. The number of rows written is logged.
+    """
+    path, written = new_version(table), Observation()
+    # Observed above the sort, whose sampling pass reads its input a second time.
+    rows = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by]) if sort_by else df
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    log.info("%s: %d rows written", table, written.get["n"])
+    return df.sparkSession.read.parquet(path)
 
-    obs = Observation("rows_appended")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
-    return int(obs.get["n"])
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a table written by ``replace_table``."""
+    files = spark.read.option("recursiveFileLookup", True).parquet(table).inputFiles()
+    return spark.read.parquet(f"{table.rstrip('/')}/{max(file.split('/')[-2] for file in files)}")
 
-def replace_day_on_disk(spark, path: str, incoming: DataFrame, date_col: str, run_date: date, staging: str) -> int:
-    """Stored-table form of the day refresh: drop the run day's rows, append all incoming rows.
 
-    The kept rows are first written to ``staging`` (a folder the caller owns),
-    because a table cannot be overwritten while it is being read.
-    """
-    existing = spark.read.parquet(path)
-    kept = existing.where(~F.col(date_col).eqNullSafe(F.lit(run_date)))
-    kept.unionByName(incoming).write.mode("overwrite").parquet(staging)
-    return write_full_refresh(spark.read.parquet(staging), path)
+def write_append(df: DataFrame, path: str) -> int:
+    """Append ``df`` to the Parquet table at ``path`` with no key check; returns rows appended."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return int(written.get["n"])
 
 
 CATALOG_EXPORT_COLS = [
@@ -60,7 +62,7 @@ CATALOG_EXPORT_COLS = [
 
 
 def export_csv_per_file(df: DataFrame, path: str, file_col: str = "source_file") -> DataFrame:
-    """Write one headed UTF-8 CSV per value of ``file_col``; returns rows written per file.
+    """Write one headed UTF-8 CSV per value of ``file_col`` to a new folder; returns rows written per file.
 
     Files are laid out as ``<path>/_part=<value>/part-*.csv`` by a partitioned
     write: each task writes its own part of a file's folder, so a huge source
@@ -70,8 +72,7 @@ def export_csv_per_file(df: DataFrame, path: str, file_col: str = "source_file")
     text = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
     text = text.withColumn("_part", F.col(file_col))
     (
-        text.write.mode("overwrite")
-        .option("header", True)
+        text.write.option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")

@@ -28,11 +28,15 @@ def test_export_keeps_white_space(spark):
     assert {r["name"] for r in back.collect()} == {" sub ", 'a"b, c'}
 
 
-def test_a_sorted_write_counts_every_row_once(spark):
+def test_a_replaced_table_holds_and_counts_the_last_rows_once(spark, caplog):
     path = scratch_path(spark, "test-sorted")
-    assert sinks.write_full_refresh(spark.range(1000).repartition(5), path, ["id"]) == 1000
-    assert sinks.write_full_refresh(spark.range(10), path, ["id"]) == 10
-    assert spark.read.parquet(path).count() == 10
+    with caplog.at_level("INFO", "ferrule.sources.sinks"):
+        assert sinks.replace_table(spark.range(1000).repartition(5), path, ["id"]).count() == 1000
+        assert sinks.replace_table(spark.range(10), path, ["id"]).count() == 10
+    assert [r.args[1] for r in caplog.records] == [1000, 10]
+    assert sinks.read_current(spark, path).count() == 10
+    sinks.replace_table(sinks.read_current(spark, path).filter("id < 0"), path)
+    assert sinks.read_current(spark, path).count() == 0
 
 
 def test_the_calendar_reaches_the_last_sale(spark):

@@ -3,6 +3,7 @@
 from datetime import date
 
 from ferrule.plans import catalog, warehouse
+from ferrule.sources.sinks import read_current
 from ferrule.sources.feeds import FEEDS
 from ferrule.sources.supplier_files import DeliveryLayout
 
@@ -61,7 +62,7 @@ def test_feed_files_load_whole_or_not_at_all(spark, tmp_path):
     assert found["feed_clients", "extra.csv"] == ("rejected", 0, ["unknown_column"], {})
     assert found["feed_sales", "bad.csv"] == ("rejected", 0, ["bad_number"], {})
     assert found["feed_suppliers", "empty.csv"][:3] == ("loaded", 0, [])
-    stored = spark.read.parquet(f"{raw}/load_raw_clients").collect()
+    stored = read_current(spark, f"{raw}/load_raw_clients").collect()
     assert sorted((r.client_code, r.region) for r in stored if r.region) == [("007", "NA")]
     assert len(stored) == 3
-    assert spark.read.parquet(f"{raw}/load_raw_sales").count() == 0
+    assert read_current(spark, f"{raw}/load_raw_sales").count() == 0
