@@ -109,6 +109,16 @@ def test_benchmark_passages_are_found_with_their_place(spark):
     assert found[4]["items"] == ["8"] and not found[2]["contaminated"] and found[3]["n_words"] == 0
 
 
+def test_large_benchmarks_are_searched_in_groups(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, prose(k) + " " + prose(k + 1), "s", "en", "x") for k in range(30)] + [(99, None, "s", "en", "x")], SCHEMA)
+    items = spark.createDataFrame([(k, prose(k, 10 + 6 * k)) for k in range(12)] + [(50, None), (51, prose(5, 30))], "item_id int, text string")
+    whole = sorted(decontaminate.find_benchmark(docs, items).collect())
+    monkeypatch.setattr(decontaminate, "GROUP_BYTES", 200)
+    assert len(decontaminate.group_items([(str(k), prose(k).encode()) for k in range(12)])) > 12
+    assert sorted(decontaminate.find_benchmark(docs, items).collect()) == whole
+    assert sum(r.found.contaminated for r in whole) == 12 and {"5", "51"} <= set(whole[5].found["items"])
+
+
 def test_hypergeometric_draws_have_the_right_moments(spark):
     draw = hypergeometric.hypergeometric(hypergeometric.uniform("id"), F.lit(5000), F.lit(300), F.lit(1000))
     row = spark.range(20_000).agg(F.avg(draw).alias("mean"), F.variance(draw).alias("variance")).first()
