@@ -24,9 +24,7 @@ RULES = [
     ("block", "com/de/"),
 ]
 
-# Levels of the tree below a host; deeper segments belong to the last level.
-DEPTH = 3
-# A segment with fewer pages under its branch is taken as variable.
+# A segment with fewer pages under its branch is taken as variable, and a branch with fewer pages isn't split.
 SUPPORT = 20
 # Pages of the branch above that a template's own labels are mixed with.
 PRIOR = 10.0
@@ -53,37 +51,47 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return found
 
 
-def build_templates(urls: DataFrame) -> DataFrame:
-    """Adds ``t0`` to ``tN``, the template of each level, to distinct (host, path) rows with counts ``n``."""
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    tree = urls.withColumn("parts", parts).withColumn("t0", F.lit(""))
-    for level in range(DEPTH):
-        here = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
-        above = f"t{level}"
-        tree = tree.withColumn("part", here)
-        common = tree.groupBy("host", above, "part").agg(F.sum("n").alias("pages")).filter(F.col("pages") >= SUPPORT)
-        variable = F.col("part").rlike(r"^[0-9]+(\.[a-z]+)?$|^[0-9a-f-]{16,}$")
-        name = F.when(F.col("part") == "", "").when(F.col("pages").isNull() | variable, "/*").otherwise(F.concat(F.lit("/"), "part"))
-        tree = tree.join(common, ["host", above, "part"], "left").withColumn(f"t{level + 1}", F.concat(above, name)).drop("pages", "part")
-    return tree.drop("parts")
-
-
-def template_purity(tree: DataFrame) -> DataFrame:
-    """(host, template, purity) from labelled counts ``good`` and ``bad``."""
-    last = f"t{DEPTH}"
-    levels = [f"t{k}" for k in range(DEPTH + 1)]
-    nodes = durable(tree.groupBy("host", *levels).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
-    all_ = nodes.agg(F.sum("good").alias("g"), F.sum("bad").alias("b")).first()
+def grow_branches(tree: DataFrame) -> DataFrame:
+    """Moves every path to the template of its next segment; ``parts`` are the segments left, null once a path has ended."""
+    tree = tree.withColumn("part", F.get("parts", F.lit(0)))
+    common = tree.groupBy("host", "template", "part").agg(F.sum("n").alias("found")).filter(F.col("found") >= SUPPORT)
+    variable = F.col("part").rlike(r"^[0-9]+(\.[a-z]+)?$|^[0-9a-f-]{16,}$")
+    ended, small = F.col("part").isNull(), F.col("pages") < SUPPORT
+    name = (
+        F.when(ended, "").when(small, F.expr("repeat('/*', size(parts))"))
+        .when(F.col("found").isNull() | variable, "/*").otherwise(F.concat(F.lit("/"), "part"))
+    )
+    left = F.when(~ended & ~small, F.expr("slice(parts, 2, size(parts))"))
+    return tree.join(common, ["host", "template", "part"], "left").withColumns({"template": F.concat("template", name), "parts": left}).drop("part", "found")
+
+
+def rate_branches(tree: DataFrame) -> DataFrame:
+    """Moves ``purity`` from that of the branch above to the template's own where its labels differ; adds its ``pages``."""
+    sums = tree.groupBy("host", "template").agg(F.sum("good").alias("g"), F.sum(F.col("good") + F.col("bad")).alias("seen"), F.sum("n").alias("pages"))
+    rated = tree.drop("pages").join(sums, ["host", "template"])
+    error = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.greatest("seen", F.lit(1)))
+    differs = (F.col("seen") > 0) & (F.abs(F.col("g") / F.greatest("seen", F.lit(1)) - F.col("purity")) > DIFFERENCE * error)
+    own = (F.col("g") + PRIOR * F.col("purity")) / (F.col("seen") + PRIOR)
+    return rated.withColumn("purity", F.when(differs, own).otherwise(F.col("purity"))).drop("g", "seen")
+
+
+def rate_paths(urls: DataFrame) -> DataFrame:
+    """(host, path, template, purity) for distinct (host, path) rows with counts ``n``, ``good`` and ``bad``.
+
+    Goes down the tree level by level until every path has ended. Pages that
+    end at a branch are rated once more apart from those below it.
+    """
+    all_ = urls.agg(F.sum("good").alias("g"), F.sum("bad").alias("b")).first()
     start = ((all_["g"] or 0) + PRIOR) / ((all_["g"] or 0) + (all_["b"] or 0) + PRIOR)
-    rated = nodes.withColumn("purity", F.lit(float(start)))
-    for level in levels:
-        sums = nodes.groupBy("host", level).agg(F.sum("good").alias("g"), F.sum(F.col("good") + F.col("bad")).alias("seen"))
-        rated = rated.join(sums, ["host", level])
-        error = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.greatest("seen", F.lit(1)))
-        differs = (F.col("seen") > 0) & (F.abs(F.col("g") / F.greatest("seen", F.lit(1)) - F.col("purity")) > DIFFERENCE * error)
-        own = (F.col("g") + PRIOR * F.col("purity")) / (F.col("seen") + PRIOR)
-        rated = rated.withColumn("purity", F.when(differs, own).otherwise(F.col("purity"))).drop("g", "seen")
-    return rated.select("host", F.col(last).alias("template"), "purity")
+    parts = F.filter(F.split("path", "/"), lambda part: part != "")
+    tree = rate_branches(urls.withColumns({"parts": parts, "template": F.lit(""), "purity": F.lit(float(start))}))
+    rated = None
+    while rated is None or not tree.isEmpty():
+        level = durable(rate_branches(grow_branches(tree)))
+        ended = level.filter("parts is null").select("host", "path", "template", "purity")
+        rated = ended if rated is None else rated.union(ended)
+        tree = level.filter("parts is not null")
+    return rated
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]], url: str = "url") -> DataFrame:
@@ -98,8 +106,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]
     seen = pages.select(host.alias("host"), path.alias("path"), F.lit(1).alias("n"), F.lit(0).alias("good"), F.lit(0).alias("bad"))
     marked = place(labels, "url").select("host", "path", F.lit(0).alias("n"), F.col("good").cast("int").alias("good"), (~F.col("good")).cast("int").alias("bad"))
     counts = seen.union(marked).groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("n", "good", "bad")])
-    tree = durable(build_templates(counts))
-    rated = tree.select("host", "path", F.col(f"t{DEPTH}").alias("template")).join(template_purity(tree), ["host", "template"])
+    rated = rate_paths(durable(counts))
     packed = pages.select(F.struct(*[f"`{c}`" for c in pages.columns]).alias("row"), host.alias("host"), path.alias("path"))
     judged = packed.join(rated, ["host", "path"]).withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce("found.verdict", F.when(F.col("purity") < PURITY, "block").otherwise("allow"))

@@ -217,6 +217,16 @@ def test_url_rules_and_templates(spark):
     assert rows[903]["rule"] == "org/" and rows[904]["rule"] is None
 
 
+def test_url_templates_reach_the_last_segment(spark):
+    pages = [(k, f"http://a.example.net/en/2024/05/x/{'casino' if k % 2 else 'news'}/{k}") for k in range(200)]
+    pages += [(900, "http://a.example.net" + "/deep" * 300), (901, "http://a.example.net/en/")]
+    labels = [(url, k % 2 == 0) for k, url in pages[:100]]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string"), spark.createDataFrame(labels, "url string, good boolean"), [])
+    rows = {r["row"]["page_id"]: r for r in found.collect()}
+    assert len(rows) == len(pages) and rows[0]["template"] == "/en/*/*/x/news/*"
+    assert all(rows[k]["verdict"] == ("block" if k % 2 else "allow") for k in range(200))
+
+
 def test_site_quality_on_held_out_documents(spark):
     # Made-up insults mark the bad documents.
     rows = [(k, prose(k) + (" rubbish nonsense" if k % 4 == 0 else ""), f"s{k % 5}", "en", "x") for k in range(400)] + [(999, None, None, None, None)]
