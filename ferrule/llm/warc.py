@@ -77,18 +77,18 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
+    """What the gzip member at ``at`` holds and where it ends, or what is wrong with it."""
+    member = zlib.decompressobj(wbits=31)
+    try:
+        plain = member.decompress(memoryview(data)[at:])
+    except zlib.error:
+        return "broken gzip member"
+    return (plain, len(data) - len(member.unused_data)) if member.eof else "cut gzip member"
+
+
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:
     """The record at ``at`` and where it ends, or what is wrong with it."""
-    if data[at : at + 3] == b"\x1f\x8b\x08":
-        member = zlib.decompressobj(wbits=31)
-        try:
-            plain = member.decompress(memoryview(data)[at:])
-        except zlib.error:
-            return "broken gzip member"
-        if not member.eof:
-            return "cut gzip member"
-        inner = _record(plain, 0)
-        return inner if isinstance(inner, str) else (inner[0], len(data) - len(member.unused_data))
     if not re.match(rb"WARC/1\.[01]\r\n", data[at : at + 10]):
         return "no version line"
     split = data.find(b"\r\n\r\n", at)
@@ -106,10 +106,14 @@ def _record(data: bytes, at: int) -> tuple[dict, int] | str:
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, str | None]]:
-    """(start, end, record, None) for every sound record and (start, end, None, reason) for every gap."""
+    """(start, end, record, None) for every sound record and (start, end, None, reason) for every gap.
+
+    All records and gaps inside a gzip member have the member's start and end.
+    """
     at, lost, reason = 0, None, None
     while at < len(data):
-        found = _record(data, at)
+        packed = data[at : at + 3] == b"\x1f\x8b\x08"
+        found = _member(data, at) if packed else _record(data, at)
         if isinstance(found, str):
             if lost is None:
                 lost, reason = at, found
@@ -119,7 +123,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, str | None]]:
         if lost is not None:
             yield lost, at, None, reason
             lost = None
-        yield at, found[1], found[0], None
+        if packed:
+            for _, _, record, gap in salvage(found[0]):
+                yield at, found[1], record, gap
+        else:
+            yield at, found[1], found[0], None
         at = found[1]
     if lost is not None:
         yield lost, len(data), None, reason

@@ -34,3 +34,12 @@ def test_salvage_goes_on_after_damage():
     second = first + len(cut) + len(member)
     assert gaps == [(first, first + len(cut)), (second, second + len(broken)), (len(data) - 4, len(data))]
     assert sum(b - a for a, b, *_ in found) == len(data)
+
+
+def test_every_record_of_a_gzip_member_is_read():
+    # Records made up for the test, with junk between them.
+    record = lambda body: b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    member = gzip.compress(record(b"one") + record(b"two") + b"junk" + record(b"three"))
+    found = list(warc.salvage(member + gzip.compress(record(b"four"))))
+    assert [r and r["block"] for _, _, r, _ in found] == [b"one", b"two", None, b"three", b"four"]
+    assert [(a, b) for a, b, *_ in found[:4]] == [(0, len(member))] * 4 and found[2][3] == "no version line"
