@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ferrule.session import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-# The longest entity, in atoms (runs of letters, runs of digits, single other characters).
+# The longest entity, in atoms (runs of letters, digits or white space, single other characters).
 LONGEST = 24
 # Stretches of text that the field is trained on.
 SAMPLE = 3000
@@ -33,10 +33,12 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Neighbouring words that all hold a digit or an @; possessive, so linear on any text.
-STRETCH = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\s[^\s0-9@]*+[0-9@]\S*+)*"
+# Neighbouring words that all hold a digit or an @, with any white space and lone punctuation marks between them;
+# possessive, so linear on any text.
+_MARK = r"[!-/:-?\[-`{-~\u00b7\u2010-\u2027\u2044\u2212]"
+STRETCH = rf"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\s++(?:{_MARK}\s++)*+[^\s0-9@]*+[0-9@]\S*+)*"
 _MARKED = re.compile(STRETCH)
-_ATOM = re.compile(r"[^\W\d_]+|[0-9]+|.", re.DOTALL)
+_ATOM = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
 
 
 def passes_luhn(digits: str) -> bool:

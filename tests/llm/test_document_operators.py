@@ -171,6 +171,16 @@ def test_personal_data_patterns_and_added_spans():
     assert personal_data.find_spans(None, weights) == ([], [])
 
 
+def test_spaced_numbers_are_found_whole():
+    # Invented contact data.
+    stretches = [f"+1 ({k:03}) 555-{k:04}" for k in range(100, 160)] + [f"+49 {k} {k}4567" for k in range(100, 160)]
+    stretches += ["4111 1111 1111 1111", "5500-0000-0000-0004"] * 20 + [f"{k}.5" for k in range(60)] + [f"2024-01-{k}" for k in range(10, 30)]
+    weights = personal_data.train(stretches)
+    for number in ["+49 30 / 1234567", "4111 - 1111 - 1111 - 1111", "4111  1111  1111  1111", "+49  30   1234567"]:
+        base, added = personal_data.find_spans(f"call {number} now", weights)
+        assert [(a, b) for _, a, b in base + added] == [(5, 5 + len(number))], number
+
+
 def test_emails_match_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ["a@b.c%d@e.fg", "x@y @z a@b..c q@r.s.", "@@a@b.c@d.e", "no", "a@b.c-d@e.f"]:
