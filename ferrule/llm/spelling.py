@@ -71,19 +71,30 @@ def search(stored: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray,
                 yield rows[part][a], first + b
 
 
+def _halves(words: list[str], dropped: int) -> np.ndarray:
+    """Hashes of the first and the last half of each word, as halves of a word that is ``dropped`` letters shorter."""
+    cut = [(len(w) - dropped) // 2 for w in words]
+    return np.array([[hash(w[:k]) for w, k in zip(words, cut)], [hash(w[k + dropped:]) for w, k in zip(words, cut)]])
+
+
 def _candidates(frame: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of words of one subtree whose vectors are close enough."""
-    frame = frame.reset_index(drop=True)
-    vectors = letter_counts(frame["word"].tolist())
+    """Pairs of words of one subtree with close vectors and an equal half, which one changed letter always leaves."""
+    words, counts = frame["word"].to_numpy(dtype=object), frame["n"].to_numpy()
+    vectors, sizes = letter_counts(words.tolist()), frame["word"].str.len().to_numpy()
     home = np.flatnonzero(~frame["guest"].to_numpy())
     home = home[np.lexsort(vectors[home].T[::-1])]
-    found = list(search(vectors[home], vectors)) if len(home) else []
-    a, b = (np.concatenate([x[i] for x in found]) if found else np.empty(0, dtype=int) for i in (0, 1))
-    one, two = frame.iloc[a].reset_index(drop=True), frame.iloc[home[b]].reset_index(drop=True)
+    halves = np.stack([_halves(words.tolist(), 0), _halves(words.tolist(), 1)])
+    kept = [np.empty((2, 0), dtype=int)]
+    for a, b in search(vectors[home], vectors) if len(home) else ():
+        b = home[b]
+        longer = sizes[b] - sizes[a]
+        half = (halves[0, 0, a] == halves[longer, 0, b]) | (halves[0, 1, a] == halves[longer, 1, b])
+        kept.append(np.stack([a[half], b[half]]))
+    a, b = np.concatenate(kept, axis=1)
     # Words with equal vectors find each other, and themselves.
-    same = (vectors[a] == vectors[home[b]]).all(axis=1)
-    pairs = pd.DataFrame({"a": one["word"], "a_n": one["n"], "b": two["word"], "b_n": two["n"]})
-    return pairs[~same | (pairs["a"] < pairs["b"])]
+    once = (vectors[a] != vectors[b]).any(axis=1) | (words[a] < words[b])
+    a, b = a[once], b[once]
+    return pd.DataFrame({"a": words[a], "a_n": counts[a], "b": words[b], "b_n": counts[b]})
 
 
 def _vector(word: Column) -> Column:
