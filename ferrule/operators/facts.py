@@ -42,8 +42,9 @@ def fact_sales_rows(
     warehouses: DataFrame,
     dates: DataFrame,
     run_ts: datetime,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Sales fact without its ``sale_id`` (see ``fact_sales``)."""
+    """Sales fact without its ``sale_id`` (see ``fact_sales``), with the columns of ``raw`` named in ``keep``."""
     cal = F.broadcast(dates.select(F.col("date_id").alias("_cal_day")).distinct())
     joined = (
         raw.join(
@@ -68,6 +69,7 @@ def fact_sales_rows(
         F.lit("sale").alias("doc_type"),
         "doc_id",
         F.lit(run_ts).cast("timestamp").alias("load_dttm"),
+        *keep,
     )
 
 
@@ -118,6 +120,12 @@ def fact_purchases(
     )
 
 
+def delivery_ids(rows: DataFrame) -> DataFrame:
+    """Adds a ``sale_id`` that no row of another delivery day has: the day's number leads the row's."""
+    day = F.coalesce(F.unix_date("delivered"), F.lit(0)).cast("bigint")
+    return rows.withColumn("sale_id", F.shiftleft(day, 47) + F.monotonically_increasing_id()).select(*SALES_FACT_COLS, "delivered")
+
+
 def replace_day(existing: DataFrame, incoming: DataFrame, date_col: str, run_date: date) -> DataFrame:
     """Delete the rows dated ``run_date`` from ``existing``, then append every incoming row.
 

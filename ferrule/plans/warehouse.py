@@ -10,6 +10,7 @@ layer back from disk, so later layers start from short lineages.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -17,12 +18,14 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ferrule.operators import dimensions as dims
 from ferrule.operators import facts
 from ferrule.operators import marts
 from ferrule.session import DEFAULT_RUN_TS, checkpoint_root, read_table
 from ferrule.sources import feeds as feedsrc
+from ferrule.sources.dated import create_dated, deliver, read_dated
 from ferrule.sources.sinks import read_current, replace_table
 
 
@@ -42,8 +45,11 @@ def stored(job: Callable[..., DataFrame], sort_by: list[str] | None = None) -> C
 
 
 def calendar_span(sales_feed: DataFrame) -> tuple[date, date]:
-    """First and last real day in the sales feed; one old day if it has none."""
-    day = F.try_to_date("doc_date", "yyyy-MM-dd")
+    """First and last real day in the sales feed; one old day if it has none.
+
+    The day that stands for missing dates is no real one.
+    """
+    day = F.nullif(F.try_to_date("doc_date", "yyyy-MM-dd"), F.lit(dims.OPEN_END))
     row = sales_feed.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
     return row["first"] or date(1970, 1, 1), row["last"] or date(1970, 1, 1)
 
@@ -245,6 +251,46 @@ def replace_day_sales(
     return replace_table(out.withColumn("sale_id", F.monotonically_increasing_id()).select(*facts.SALES_FACT_COLS), table)
 
 
+def sales_by_delivery(layers: Layers) -> DataFrame:
+    """Sales fact rows of the whole feed with the day on which their file was ``delivered``."""
+    raw = layers.raw("feed_sales").withColumn("delivered", _file_day())
+    args = (layers.clients(), layers.products(), layers.warehouses(), layers.dates(), layers.run_ts)
+    return facts.delivery_ids(facts.fact_sales_rows(raw, *args, keep=("delivered",)))
+
+
+def update_sales_daily(
+    spark: SparkSession, root: str, first_run: date = date(2024, 12, 1), run_ts: datetime = DEFAULT_RUN_TS, target: str | None = None
+) -> DataFrame:
+    """Brings the stored sales fact up to date delivery by delivery; returns the dates that gained rows, before and after.
+
+    Files delivered before ``first_run``, or on no known day, make up the fact
+    at first. Each later day rewrites only the dates that its lines fall on, so
+    late lines reach their old dates and nothing is lost or doubled.
+    """
+    table = f"{target or table_folder(spark)}/sales_by_date/{uuid.uuid4().hex}"
+    waiting = f"{table}/waiting"
+    late = F.coalesce(F.col("delivered") >= F.lit(first_run), F.lit(False))
+    rows = sales_by_delivery(Layers(spark, root, run_ts))
+    rows.withColumn("run", F.when(late, F.col("delivered"))).hint("rebalance", "run").write.partitionBy("run").parquet(waiting)
+    rows = spark.read.schema(StructType([*rows.schema, StructField("run", DateType())])).parquet(waiting)
+    create_dated(rows.where("run IS NULL").drop("run"), table)
+    before = _lines_by_date(spark, table, rows.drop("run").schema)
+    for day in [r["run"] for r in rows.where("run IS NOT NULL").select("run").distinct().orderBy("run").collect()]:
+        deliver(rows.where(F.col("run") == F.lit(day)).drop("run"), table, day)
+    after = _lines_by_date(spark, table, rows.drop("run").schema)
+    old = before.select("date_id", F.col("lines").alias("lines_before"), F.col("amount").alias("amount_before"))
+    gained = after.join(old, "date_id", "left").where(F.col("lines") > F.coalesce("lines_before", F.lit(0)))
+    return gained.select(
+        "date_id", F.coalesce("lines_before", F.lit(0)).cast("long").alias("lines_before"), F.col("lines").alias("lines_after"),
+        F.coalesce("amount_before", F.lit(0)).cast("decimal(28,4)").alias("amount_before"), F.col("amount").alias("amount_after"),
+    )
+
+
+def _lines_by_date(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    amount = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,4)")
+    return read_dated(spark, table, schema).groupBy("date_id").agg(F.count("*").alias("lines"), amount.alias("amount"))
+
+
 def sales_unmatched_codes(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Raw sales lines whose client, product, warehouse code or date finds no dimension row."""
     layers = Layers(spark, root, run_ts)

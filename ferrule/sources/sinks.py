@@ -34,9 +34,17 @@ def replace_table(df: DataFrame, table: str, sort_by: list[str] | None = None) -
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a table written by ``replace_table``."""
-    files = spark.read.option("recursiveFileLookup", True).parquet(table).inputFiles()
-    return spark.read.parquet(f"{table.rstrip('/')}/{max(file.split('/')[-2] for file in files)}")
+    """The newest complete version of a table written by ``replace_table``.
+
+    Only the folder of versions is listed. A version counts once its write has left the ``_SUCCESS`` mark.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    versions = sorted((entry.getPath().getName() for entry in files.listStatus(path(table)) if entry.isDirectory()), reverse=True)
+    for version in versions:
+        if files.exists(path(f"{table}/{version}/_SUCCESS")):
+            return spark.read.parquet(f"{table.rstrip('/')}/{version}")
+    raise FileNotFoundError(f"{table} has no complete version")
 
 
 def write_append(df: DataFrame, path: str) -> int:
