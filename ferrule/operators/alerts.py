@@ -314,58 +314,47 @@ RECEIVER_TIMING = {
 }
 
 
+def _lookup(values: dict[str, F.Column], key: str, default: F.Column) -> F.Column:
+    return F.coalesce(F.try_element_at(F.create_map(*[x for name, value in values.items() for x in (F.lit(name), value)]), F.col(key)), default)
+
+
 def notifications(routed: DataFrame) -> DataFrame:
-    """Notifications due per (receiver, alertname, cluster) group.
-
-    The firing alerts of a group at each evaluation time form its state; the
-    state's signature changes when an alert starts or stops firing. An episode
-    is a run of evaluation times with at least one firing alert. Per episode:
-    a first notification group_wait after it starts; a notification at the
-    group-interval tick after every change; repeats every repeat interval
-    without change; and, for receivers that send resolutions, one when the
-    episode ends. Each rule counts in steps of its own grid. Windows are per
-    group over its evaluation times.
+    """Notices due per (receiver, alertname, cluster) group: notify_at, kind and the alerts firing at that time.
+
+    An episode is a run of evaluation times with at least one firing alert. A
+    group is looked at ``group_wait`` after its episode starts and then every
+    ``group_interval`` until it ends. A look sends a notice if other alerts
+    fire than at the look before, or if nothing was sent for
+    ``repeat_interval``. An episode that ends before its first look is never
+    mentioned; for receivers that send resolutions, any other is resolved when
+    it ends. Windows are per group, over evaluation times and looks.
     """
+    group = ["receiver", "alertname", "cluster"]
     cluster = F.coalesce(F.try_element_at(F.col("labels"), F.lit("cluster")), F.lit(""))
-    fp = F.to_json(F.array_sort(F.map_entries("labels")))
-    state = routed.groupBy("receiver", "alertname", cluster.alias("cluster"), "t").agg(
-        F.sort_array(F.collect_set(fp)).alias("_set")
-    ).withColumn("_sig", F.xxhash64("_set")).withColumn("firing", F.size("_set")).drop("_set")
-    g = ["receiver", "alertname", "cluster"]
-    w = Window.partitionBy(*g).orderBy("t")
-    steps = F.create_map(*[F.lit(x) for r in ALERT_RULES for x in (r.name, float(r.step_s))])
-    step = F.make_dt_interval(secs=F.coalesce(F.try_element_at(steps, F.col("alertname")), F.lit(15.0)))
-    prev_t = F.lag("t").over(w)
-    starts = state.withColumn("_new", prev_t.isNull() | (prev_t < F.col("t") - step))
-    starts = starts.withColumn("_changed", F.col("_new") | (F.lag("_sig").over(w) != F.col("_sig")))
-    starts = starts.withColumn("_ep", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ep = Window.partitionBy(*g, "_ep")
-    starts = starts.withColumn("_ep_start", F.min("t").over(ep)).withColumn("_ep_end", F.max("t").over(ep))
-    timing = F.create_map(
-        *[x for name, tm in RECEIVER_TIMING.items() for x in (F.lit(name), F.struct(
-            F.lit(tm.group_wait_s).alias("wait"), F.lit(tm.group_interval_s).alias("interval"),
-            F.lit(tm.repeat_interval_s).alias("repeat"), F.lit(tm.send_resolved).alias("resolved")))]
-    )
-    tm = F.coalesce(F.element_at(timing, F.col("receiver")), F.element_at(timing, F.lit("default-receiver")))
-    s = starts.withColumn("_tm", tm)
-    first_send = F.col("_ep_start") + F.make_dt_interval(secs=F.col("_tm.wait"))
-    since_first = F.unix_seconds("t") - F.unix_seconds(first_send)
-    tick_after = F.when(since_first <= 0, first_send).otherwise(
-        first_send + F.make_dt_interval(secs=(F.ceil(since_first / F.col("_tm.interval")) * F.col("_tm.interval")))
-    )
-    changes = s.where("_changed").select(*g, "_ep", "_ep_end", "_tm", "firing", tick_after.alias("send_at"), F.lit("firing").alias("kind"))
-    changes = changes.where(F.col("send_at") <= F.col("_ep_end") + F.make_dt_interval(secs=F.col("_tm.interval")))
-    sends = changes.groupBy(*g, "_ep", "send_at").agg(F.max("firing").alias("firing"), F.first("_tm").alias("_tm"), F.first("_ep_end").alias("_ep_end"))
-    nxt = F.lead("send_at").over(Window.partitionBy(*g, "_ep").orderBy("send_at"))
-    gaps = sends.withColumn("_next", F.coalesce(nxt, F.col("_ep_end")))
-    n_rep = F.floor((F.unix_seconds("_next") - F.unix_seconds("send_at") - 1) / F.col("_tm.repeat")).cast("int")
-    repeats = gaps.where(n_rep >= 1).select(
-        *g, "firing",
-        F.explode(F.sequence(F.lit(1), n_rep)).alias("_i"), "send_at", "_tm",
-    ).select(*g, (F.col("send_at") + F.make_dt_interval(secs=F.col("_i") * F.col("_tm.repeat"))).alias("send_at"),
-             "firing", F.lit("repeat").alias("kind"))
-    resolved = s.where(F.col("_tm.resolved") & (F.col("t") == F.col("_ep_end"))).select(
-        *g, (F.col("t") + step).alias("send_at"), F.lit(0).alias("firing"), F.lit("resolved").alias("kind")
-    )
-    out = sends.select(*g, "send_at", "firing", F.lit("firing").alias("kind")).unionByName(repeats).unionByName(resolved)
-    return out.select(*g, F.col("send_at").alias("notify_at"), "kind", F.col("firing").cast("long").alias("firing_alerts"))
+    alert = F.to_json(F.array_sort(F.map_entries("labels")))
+    states = routed.groupBy("receiver", "alertname", cluster.alias("cluster"), F.unix_seconds("t").alias("at")).agg(
+        F.sort_array(F.collect_set(alert)).alias("alerts")
+    ).select(*group, "at", F.size("alerts").alias("firing"), F.xxhash64("alerts").alias("which"))
+
+    step = _lookup({r.name: F.lit(int(r.step_s)) for r in ALERT_RULES}, "alertname", F.lit(15))
+    in_order = Window.partitionBy(*group).orderBy("at")
+    new = F.coalesce(F.lag("at").over(in_order) < F.col("at") - F.col("step"), F.lit(True))
+    marked = states.withColumn("step", step).withColumn("start", F.when(new, F.col("at")))
+    episodes = marked.withColumn("start", F.last("start", ignorenulls=True).over(in_order))
+    until = F.least(F.coalesce(F.lead("at").over(in_order), F.col("at") + F.col("step")), F.col("at") + F.col("step"))
+
+    timing = {name: F.struct(*[F.lit(v).alias(k) for k, v in vars(timing).items()]) for name, timing in RECEIVER_TIMING.items()}
+    timed = episodes.withColumn("until", until).withColumn("timing", _lookup(timing, "receiver", timing["default-receiver"]))
+    first, interval = F.col("start") + F.col("timing.group_wait_s"), F.col("timing.group_interval_s")
+    # Each state answers the looks from its own time until the next evaluation.
+    low, high = F.greatest(F.ceil((F.col("at") - first) / interval), F.lit(0)), F.ceil((F.col("until") - first) / interval) - 1
+    looks = timed.withColumn("look", F.explode(F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))))
+    by_look = Window.partitionBy(*group, "start").orderBy("look")
+    changed = looks.withColumn("change", F.when(F.coalesce(F.lag("which").over(by_look) != F.col("which"), F.lit(True)), F.col("look")))
+    since = changed.withColumn("since", F.col("look") - F.last("change", ignorenulls=True).over(by_look))
+    due = since.where(F.col("since") % F.ceil(F.col("timing.repeat_interval_s") / interval) == 0)
+    sent = due.select(*group, (first + F.col("look") * interval).alias("at"), F.when(F.col("since") == 0, "firing").otherwise("repeat").alias("kind"), "firing")
+
+    ends = timed.groupBy(*group, "start", "timing").agg(F.max("until").alias("at"))
+    resolved = ends.where(F.col("timing.send_resolved") & (F.col("at") > first)).select(*group, "at", F.lit("resolved").alias("kind"), F.lit(0).alias("firing"))
+    return sent.union(resolved).select(*group, F.timestamp_seconds("at").alias("notify_at"), "kind", F.col("firing").cast("long").alias("firing_alerts"))

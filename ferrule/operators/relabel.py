@@ -26,10 +26,11 @@ class RelabelRule:
     replacement: str = "$1"
 
 
+PORT_OF_INSTANCE = RelabelRule(("instance",), "port", r"(.*):(\d+)", "$2")
 # Default rules: split the port off the instance, then replace the instance by the
 # first capture of a group-less regex, which removes it.
 DEFAULT_RULES = [
-    RelabelRule(("instance",), "port", r"(.*):(\d+)", "$2"),
+    PORT_OF_INSTANCE,
     RelabelRule(("instance",), "instance", ".*", "${1}"),
 ]
 DEFAULT_STATIC = {"cluster": "airflow-swarm", "environment": "production"}

@@ -158,13 +158,18 @@ def _with_previous(pieces: DataFrame) -> DataFrame:
     return pieces.withColumns({"prev_us": F.lag("ts_us").over(_in_piece()), "prev_value": F.lag("value").over(_in_piece())})
 
 
+def _fell() -> Column:
+    """Whether a counter started anew. Spark ranks NaN above every number, but a number after NaN is no reset."""
+    return (F.col("value") < F.col("prev_value")) & ~F.isnan("prev_value")
+
+
 def _range_ends(samples: DataFrame, grid: Grid, span_us: int) -> DataFrame:
     """First and last sample of (t - span, t] per series and grid time, the samples between them and their resets.
 
     Samples are numbered and resets summed along each piece, so the two ends
     of a range tell everything about it.
     """
-    reset = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(0.0)
+    reset = F.when(_fell(), F.col("prev_value")).otherwise(0.0)
     counted = _with_previous(_pieces(samples, span_us)).withColumn("reset", reset).withColumns(
         {"place": F.row_number().over(_in_piece()), "resets": F.sum("reset").over(_in_piece().rowsBetween(Window.unboundedPreceding, 0))}
     )
@@ -216,7 +221,7 @@ def counter_irate(samples: DataFrame, grid: Grid, range_s: float = 300) -> DataF
     span = int(range_s * SECOND)
     pairs = _with_previous(_pieces(samples, span))
     steps = grid.steps_between(F.greatest("ts_us", "from_us"), F.least("next_us", F.col("prev_us") + F.lit(span), "until_us"))
-    growth = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
+    growth = F.when(_fell(), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
     rate = growth / ((F.col("ts_us") - F.col("prev_us")) / F.lit(SECOND))
     served = pairs.where(F.col("prev_us").isNotNull()).select("metric", "lkey", F.explode(steps).alias("k"), rate.alias("value"))
     return served.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), "value")

@@ -206,7 +206,9 @@ def mapped_events(events: DataFrame, rules: list[MappingRule]) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.lit(1.0) / F.coalesce(F.col("sample_rate"), F.lit(1.0))
+    """How many events one stands for; a rate that is missing, NaN or not above 0 counts as 1."""
+    rate = F.col("sample_rate")
+    return F.when((rate > 0) & ~F.isnan(rate), 1 / rate).otherwise(1.0)
 
 
 def window_rollup(events: DataFrame, step_seconds: int) -> DataFrame:
@@ -268,8 +270,7 @@ def task_reliability(mapped: DataFrame) -> DataFrame:
     An event stands for 1/sample_rate events; a rate that is missing, NaN or
     not above 0 counts as 1.
     """
-    rate = F.col("sample_rate")
-    weight = F.when((rate > 0) & ~F.isnan(rate), 1 / rate).otherwise(1.0)
+    weight = _weight()
     finish = F.col("metric") == "af_agg_ti_finish"
     timed = F.col("metric") == "af_agg_dag_task_duration"
     state = F.try_element_at("labels", F.lit("state"))

@@ -279,9 +279,10 @@ def alert_notification_chain(spark: SparkSession, root: str) -> DataFrame:
     the relabelled samples, then inhibition, routing and grouped notifications.
 
     The StatsD roll-up feeds the scheduler's failed-task counter series; the
-    samples gain the installation labels before the rules run.
+    samples gain the installation labels and their port before the rules run.
+    They keep their instance, which is all that tells some hosts apart.
     """
-    samples = RL.relabel(read_table(spark, root, "metric_samples")).select(
+    samples = RL.relabel(read_table(spark, root, "metric_samples"), [RL.PORT_OF_INSTANCE]).select(
         "metric", label_key(F.col("labels")).alias("lkey"), "ts", F.unix_micros("ts").alias("ts_us"), "value"
     )
     rolled = SD.rollup(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES), 15)

@@ -79,7 +79,7 @@ def metric_rollup_result(spark: SparkSession, out: str) -> DataFrame:
 
 _RESETS = (
     "aggregate(sequence(1, size(_p) - 1), 0D, (acc, i) -> "
-    "acc + if(_p[i].value < _p[i - 1].value, _p[i - 1].value, 0D))"
+    "acc + if(_p[i].value < _p[i - 1].value and not isnan(_p[i - 1].value), _p[i - 1].value, 0D))"
 )
 
 
