@@ -1,8 +1,8 @@
 """From raw documents to shuffled training shards, one written stage after the other.
 
-Every stage reads what its predecessor wrote, so a run can be resumed and each
-result inspected: quality rules, near-duplicate removal, benchmark
-decontamination, mixing of sources, sharding.
+Every stage reads what its predecessor wrote, so each result can be inspected:
+quality rules, near-duplicate removal, benchmark decontamination, mixing of
+sources, sharding.
 """
 
 from __future__ import annotations
