@@ -187,14 +187,14 @@ def catalog_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_from_files(
-    spark: SparkSession, store: str, target: str, run_date: date, layouts: tuple[sf.DeliveryLayout, ...] = ()
+    spark: SparkSession, store: str, target: str, run_date: date, layouts: tuple[sf.DeliveryLayout, ...] = (), only_day: bool = False
 ) -> DataFrame:
-    """Catalog rows of all supplier CSV files below ``store``, whatever their day.
+    """Catalog rows of all supplier CSV files below ``store``, whatever their day, or only of those delivered on ``run_date``.
 
     Appends them to ``<target>/nomenclature`` and the failed files with their
     errors to ``<target>/failed_files``; returns the rows appended.
     """
-    records, files = sf.parse_files(read_file_lines(spark, store), layouts)
+    records, files = sf.parse_files(read_file_lines(spark, store, sf.day_pattern(run_date) if only_day else ""), layouts)
     write_append(files.where(F.col("error").isNotNull()).select("source_file", "error"), f"{target}/failed_files")
     rows = cat.dedup_catalog(cat.conform(cat.map_columns(records, run_date))).select(*cat.CATALOG_COLS).checkpoint()
     write_append(rows, f"{target}/nomenclature")

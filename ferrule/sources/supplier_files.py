@@ -20,7 +20,8 @@ import re
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators.keys import broadcast_if_small
@@ -180,6 +181,27 @@ def day_folder(profile: SupplierProfile, run_date: date) -> str:
     return f"{profile.prefix}/year={run_date.year:04d}/month={run_date.month:02d}/day={run_date.day:02d}/"
 
 
+def day_pattern(run_date: date) -> str:
+    """The day folders of all profiles as one pattern of the file system."""
+    return "{" + ",".join(day_folder(profile, run_date).rstrip("/") for profile in PROFILES.values()) + "}"
+
+
+def list_day(spark: SparkSession, store: str, run_date: date) -> DataFrame:
+    """The CSV files that all suppliers delivered on a day: (path, profile, size, modified).
+
+    Only that day's folders are listed and no file is opened, however many days ``store`` holds.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+    try:
+        found = files.load(f"{store}/{day_pattern(run_date)}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, profile string, size long, modified timestamp")
+    profile = F.coalesce(*[F.when(F.contains("path", F.lit(f"/{day_folder(p, run_date)}")), p.name) for p in PROFILES.values()])
+    return found.select("path", profile.alias("profile"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+
+
 def delivery_day(path: Column) -> Column:
     """The day in the date folders of a path, NULL if there is none."""
     parts = [F.regexp_extract(path, r"/year=(\d{4})/month=(\d{2})/day=(\d{2})/", i) for i in (1, 2, 3)]

@@ -5,7 +5,7 @@ from datetime import date
 from ferrule.plans import catalog, warehouse
 from ferrule.sources.sinks import read_current
 from ferrule.sources.feeds import FEEDS
-from ferrule.sources.supplier_files import DeliveryLayout
+from ferrule.sources.supplier_files import DeliveryLayout, list_day
 
 HEADER = ["Artikelnummer", "Bezeichnung", "Kategorie"]
 
@@ -66,3 +66,16 @@ def test_feed_files_load_whole_or_not_at_all(spark, tmp_path):
     assert sorted((r.client_code, r.region) for r in stored if r.region) == [("007", "NA")]
     assert len(stored) == 3
     assert read_current(spark, f"{raw}/load_raw_sales").count() == 0
+
+
+def test_only_the_day_asked_for_is_listed_and_read(spark, tmp_path):
+    store, row = tmp_path / "store", "\n".join([",".join(HEADER), "A-1,n,c", ""]).encode()
+    for day in ("02", "03"):
+        _put(store / f"raw/german_catalog/year=2024/month=04/day={day}/a.csv", row)
+    _put(store / "erp/warehouse/year=2024/month=04/day=03/b.csv", b"x\n")
+    _put(store / "erp/warehouse/year=2024/month=04/day=03/notes.txt", b"x\n")
+    found = list_day(spark, str(store), date(2024, 4, 3)).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.profile, r["size"]) for r in found) == [("a.csv", "german_catalog", len(row)), ("b.csv", "warehouse_movements", 2)]
+    assert list_day(spark, str(store), date(2024, 4, 4)).count() == 0
+    rows = catalog.catalog_from_files(spark, str(store), str(tmp_path / "out"), date(2024, 4, 2), only_day=True).collect()
+    assert [r.source_file for r in rows] == ["raw/german_catalog/year=2024/month=04/day=02/a.csv"]
