@@ -178,19 +178,24 @@ def load_quality_log(stats: DataFrame, run_date: date, run_ts: datetime) -> Data
     )
 
 
-def file_status(records: DataFrame, files: DataFrame) -> DataFrame:
+def file_status(records: DataFrame, files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Normalisation outcome per file: 'success', or 'failed' with the reason.
 
     A file fails when a line cannot be decoded or a record has a different
-    number of fields than its header.
+    number of fields than its header. ``headers`` (source_file, decodable)
+    speaks for files without records.
     """
     per_file = records.groupBy("source_file").agg(
         F.bool_and("decodable").alias("_dec"),
         F.count(F.when(F.size("cells") != F.size("header"), F.lit(1))).alias("_bad_shape"),
     )
     base = files.select(F.col("file_path").alias("source_file")).distinct().join(per_file, "source_file", "left")
+    if headers is None:
+        base = base.withColumn("_header", F.lit(True))
+    else:
+        base = base.join(headers.groupBy("source_file").agg(F.bool_and("decodable").alias("_header")), "source_file", "left")
     error = (
-        F.when(F.col("_dec") == F.lit(False), F.lit("cannot decode file"))
+        F.when(~F.coalesce("_dec", "_header"), F.lit("cannot decode file"))
         .when(F.col("_bad_shape") > 0, F.format_string("%d records do not match the header", F.col("_bad_shape")))
     )
     return base.select(

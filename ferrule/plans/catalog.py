@@ -260,7 +260,7 @@ def plan_catalog(
         checkpoint_root(lines.sparkSession)
         records = records.checkpoint(eager=True)
         files = files.checkpoint(eager=True)
-    status = cat.file_status(records, files)
+    status = cat.file_status(records, files, sf.decoded_lines(picked.where("line_no = 1")))
     mapped = cat.map_columns(records, load_day)
     conformed = cat.conform(mapped)
     deduped = cat.dedup_catalog(conformed)

@@ -72,15 +72,16 @@ CATALOG_EXPORT_COLS = [
 def export_csv_per_file(df: DataFrame, path: str, file_col: str = "source_file") -> DataFrame:
     """Write one headed UTF-8 CSV per value of ``file_col`` to a new folder; returns rows written per file.
 
-    Files are laid out as ``<path>/_part=<value>/part-*.csv`` by a partitioned
-    write: each task writes its own part of a file's folder, so a huge source
-    file is still written in parallel. Every column is written as text, empty
+    Files are laid out as ``<path>/_part=<value>/part-*.csv``. A source file's
+    rows are gathered into one CSV; only one too large for a task is written in
+    several parts, in parallel. Every column is written as text, empty
     and NULL both as an empty field, quotes doubled.
     """
     text = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
     text = text.withColumn("_part", F.col(file_col))
     (
-        text.write.option("header", True)
+        text.hint("rebalance", "_part")
+        .write.option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")

@@ -3,7 +3,9 @@
 from datetime import date
 
 from ferrule.operators import catalog as cat
+from ferrule.plans import catalog
 from ferrule.sources import supplier_files as sf
+from ferrule.sources.sinks import export_csv_per_file
 
 DAY = "year=2024/month=03/day=18"
 
@@ -55,3 +57,21 @@ def test_bad_field_count_fails_only_its_file(spark):
     records = sf.csv_records(raw)
     status = {r.source_file: r.normalization_status for r in cat.file_status(records, raw.select("file_path").distinct()).collect()}
     assert status == {good: "success", bad: "failed"}
+
+
+def test_an_undecodable_header_without_records_is_no_success(spark, tmp_path):
+    lines = _lines(spark, {
+        f"raw/turkish_factory/{DAY}/good.csv": ("utf-8", ["Malzeme Kodu,Malzeme Adı", "A-1,n"]),
+        f"raw/turkish_factory/{DAY}/empty.csv": ("utf-8", ["Malzeme Kodu,Malzeme Adı"]),
+        f"raw/turkish_factory/{DAY}/bytes.csv": ("latin-1", ["\xff\xfe,x"]),
+    })
+    lines.write.parquet(f"{tmp_path}/supplier_lines.parquet")
+    summary = catalog.load_run_summary(spark, str(tmp_path)).first()
+    assert (summary.files_total, summary.files_success, summary.files_skipped) == (3, 2, 1)
+
+
+def test_each_source_file_becomes_one_csv(spark, tmp_path):
+    rows = spark.range(300).selectExpr("concat('f', id % 3) AS source_file", "concat('a, ', id) AS name").repartition(7)
+    counts = export_csv_per_file(rows, f"{tmp_path}/export")
+    assert {r.source_file: r.rows_written for r in counts.collect()} == {"f0": 100, "f1": 100, "f2": 100}
+    assert [len(list(folder.glob("*.csv"))) for folder in (tmp_path / "export").glob("_part=*")] == [1, 1, 1]
