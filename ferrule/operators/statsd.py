@@ -214,9 +214,10 @@ def _weight() -> Column:
 def window_rollup(events: DataFrame, step_seconds: int) -> DataFrame:
     """Per (metric, lkey, metric_type, window): weighted sums and the latest gauge value.
 
-    Windows are [start, start + step) aligned to the Unix epoch.
+    Windows are [start, start + step) aligned to the Unix epoch. They are cut
+    from ``ts`` itself, as a cast would lose a stream's watermark.
     """
-    w = F.window(F.col("ts").cast("timestamp"), f"{int(step_seconds)} seconds")
+    w = F.window("ts", f"{int(step_seconds)} seconds")
     is_timer = F.col("metric_type") == "ms"
     return events.groupBy("metric", "lkey", "metric_type", w.alias("w")).agg(
         F.sum(F.when(~is_timer, F.col("value") * _weight())).alias("wsum"),
@@ -232,7 +233,7 @@ def rollup(events: DataFrame, step_seconds: int = 15) -> DataFrame:
     The running totals are a window over each series' non-empty windows,
     bounded by the time span divided by the step.
     """
-    per = window_rollup(events, step_seconds)
+    per = window_rollup(events.withColumn("ts", F.col("ts").cast("timestamp")), step_seconds)
     series = Window.partitionBy("metric", "lkey", "metric_type").orderBy("window_end").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

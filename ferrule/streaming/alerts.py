@@ -1,41 +1,35 @@
 """Streaming threshold alerts: pending, firing and resolved per series as samples arrive.
 
-State per series (recent samples, last committed grid step, current run) is
-kept as a Parquet table versioned by micro-batch id (``<out>/state/batch_id=N``)
-next to a one-row event clock (``<out>/clock/batch_id=N``). Each micro-batch
-cogroups its samples with the previous state and advances every series, the
-silent ones included, to the last grid step at or before the watermark (the
-latest event time seen minus the allowed delay): no later sample can change
-those steps, so their rows are final and written once
-(``<out>/alerts/batch_id=N``, overwritten on replay). A replayed batch reads the
-same previous state, so restarts neither lose nor repeat rows.
-``close_sustained_alerts`` finishes the steps up to the latest sample at the end
-of the input.
-
-The per-series step loop runs in pandas on bounded groups: the samples of one
-look-back window plus one micro-batch.
+Each series is keyed state of the streaming query: the samples that later steps
+may still need, the next step to judge and the start of the current run. A step
+is judged once the watermark has passed it, when no sample can change it any
+more, so every row is written once. An event-time timer wakes each series at
+its next step, silent ones included, and a series that has nothing left to say
+gives up its state.
+
+The watermark stays behind the latest samples by the allowed delay. The steps
+it has not reached are judged from the stored state when the result is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from ferrule.operators import series as S
 
-_OUT_SCHEMA = (
-    "kind string, skey string, k long, value double, since_k long, state string, "
-    "buf_ts array<long>, buf_v array<double>, committed_k long, run_since long, last_true long"
-)
-_STATE_SCHEMA = (
-    "skey string, buf_ts array<long>, buf_v array<double>, committed_k long, run_since long, last_true long"
-)
-_KEY_SCHEMA = "array<struct<key:string,value:string>>"
+_STATE = "ts array<bigint>, value array<double>, next_step bigint, since bigint"
+_ROWS = "series string, step bigint, value double, since bigint, state string"
+_LABELS = "array<struct<key:string,value:string>>"
+_ROW_NAMES = ["series", "step", "value", "since", "state"]
+_NO_RUN = -1
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -51,167 +45,150 @@ class AlertSpec:
     delay_s: float = 1200
     start_us: int = S._micros(S.GRID_START)
 
-
-def _test(spec: AlertSpec, v: float) -> bool:
-    if spec.op == ">":
-        return v > spec.threshold
-    if spec.op == "<":
-        return v < spec.threshold
-    return v == spec.threshold
-
-
-def _advance(spec: AlertSpec, k_until: int):
-    step = int(spec.step_s * S.SECOND)
-    look = int(spec.lookback_s * S.SECOND)
-    hold = int(spec.hold_s * S.SECOND)
-
-    def run(key, new: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-        skey = key[0]
-        ts = np.array([], dtype=np.int64)
-        vs = np.array([], dtype=np.float64)
-        committed, run_since, last_true = -1, None, None
-        if len(old):
-            row = old.iloc[0]
-            ts = np.asarray(row["buf_ts"], dtype=np.int64)
-            vs = np.asarray(row["buf_v"], dtype=np.float64)
-            committed = int(row["committed_k"])
-            run_since = None if pd.isna(row["run_since"]) else int(row["run_since"])
-            last_true = None if pd.isna(row["last_true"]) else int(row["last_true"])
-        if len(new):
-            ts = np.concatenate([ts, new["ts_us"].to_numpy(dtype=np.int64)])
-            vs = np.concatenate([vs, new["value"].to_numpy(dtype=np.float64)])
-        order = np.argsort(ts, kind="stable")
-        ts, vs = ts[order], vs[order]
-        if len(ts):
-            keep = np.concatenate([ts[1:] != ts[:-1], [True]])
-            ts, vs = ts[keep], vs[keep]
-        rows = []
-        for k in range(committed + 1, k_until + 1):
-            t = spec.start_us + k * step
-            i = int(np.searchsorted(ts, t, side="right")) - 1
-            value = float(vs[i]) if i >= 0 and ts[i] > t - look else None
-            holds = value is not None and _test(spec, value)
-            if holds:
-                since = run_since if (last_true == k - 1 and run_since is not None) else k
-                state = "firing" if (k - since) * step >= hold else "pending"
-                rows.append(("row", skey, k, value, since, state))
-                run_since, last_true = since, k
-            else:
-                if last_true == k - 1 and run_since is not None:
-                    rows.append(("row", skey, k, None, run_since, "resolved"))
-                run_since = None
-        committed = max(committed, k_until)
-        horizon = spec.start_us + committed * step - look
-        keep = ts > horizon
-        out = [r + (None, None, None, None, None) for r in rows]
-        out.append(("state", skey, None, None, None, None, ts[keep].tolist(), vs[keep].tolist(), committed, run_since, last_true))
-        return pd.DataFrame(out, columns=[c.split()[0] for c in _OUT_SCHEMA.split(", ")])
-
-    return run
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _previous_id(spark: SparkSession, out: str, batch_id: int) -> int | None:
-    if not _exists(spark, f"{out}/clock"):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{out}/clock")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id:
-                ids.append(n)
-    return max(ids) if ids else None
-
-
-def _step(
-    spark: SparkSession, samples: DataFrame, batch_max: int | None, out: str, batch_id: int, spec: AlertSpec,
-    closing: bool,
-) -> None:
-    prev = _previous_id(spark, out, batch_id)
-    empty_state = spark.createDataFrame([], _STATE_SCHEMA)
-    if prev is None:
-        state, clock = empty_state, None
-    else:
-        state = spark.read.parquet(f"{out}/state/batch_id={prev}")
-        clock = spark.read.parquet(f"{out}/clock/batch_id={prev}").first()["max_ts"]
-    seen = [x for x in (clock, batch_max) if x is not None]
-    if not seen:
-        return
-    max_ts = max(seen)
-    edge = max_ts if closing else max_ts - int(spec.delay_s * S.SECOND)
-    step = int(spec.step_s * S.SECOND)
-    k_until = (edge - spec.start_us) // step if edge >= spec.start_us else -1
-    new = samples.select("skey", "ts_us", "value")
-    result = (
-        new.groupBy("skey")
-        .cogroup(state.groupBy("skey"))
-        .applyInPandas(_advance(spec, int(k_until)), _OUT_SCHEMA)
-    ).checkpoint(eager=True)
-    result.where(F.col("kind") == "row").select("skey", "k", "value", "since_k", "state").write.mode("overwrite").parquet(
-        f"{out}/alerts/batch_id={batch_id}"
+    @property
+    def step_us(self) -> int:
+        return int(self.step_s * S.SECOND)
+
+    @property
+    def lookback_us(self) -> int:
+        return int(self.lookback_s * S.SECOND)
+
+    def last_step(self, until_us: int) -> int:
+        """The last step at or before a time."""
+        return (until_us - self.start_us) // self.step_us
+
+    def first_step(self, from_us: int) -> int:
+        """The first step at or after a time."""
+        return max(0, -((self.start_us - from_us) // self.step_us))
+
+    def met(self, values: np.ndarray) -> np.ndarray:
+        tests = {">": np.greater, "<": np.less, "==": np.equal}
+        return tests[self.op](values, self.threshold)
+
+
+@dataclass
+class _Series:
+    """What later steps need to know of one series: samples in order of time, next step, start of the run."""
+
+    ts: np.ndarray
+    value: np.ndarray
+    next_step: int
+    since: int
+
+    def add(self, ts: np.ndarray, value: np.ndarray) -> None:
+        samples = pd.DataFrame({"ts": np.append(self.ts, ts).astype("int64"), "value": np.append(self.value, value)})
+        samples = samples.drop_duplicates().sort_values(["ts", "value"])
+        self.ts, self.value = samples["ts"].to_numpy(), samples["value"].to_numpy()
+
+    def judge(self, spec: AlertSpec, last: int) -> pd.DataFrame:
+        """Rows of all steps up to ``last``, each judged by the latest sample of its look-back."""
+        steps = np.arange(self.next_step, last + 1)
+        if not len(steps):
+            return pd.DataFrame({"step": [], "value": [], "since": [], "state": []})
+        at = spec.start_us + steps * spec.step_us
+        latest = np.searchsorted(self.ts, at, side="right") - 1
+        values = self.value[latest]
+        met = (latest >= 0) & (self.ts[latest] > at - spec.lookback_us) & spec.met(values)
+        before = np.append(self.since != _NO_RUN, met[:-1])
+        starts = np.where(met & ~before, steps, _NO_RUN)
+        since = np.maximum.accumulate(np.append(self.since, starts))[1:]
+        held = (steps - since) * spec.step_us >= int(spec.hold_s * S.SECOND)
+        state = np.where(~met, "resolved", np.where(held, "firing", "pending"))
+
+        self.next_step, self.since = last + 1, int(since[-1]) if met[-1] else _NO_RUN
+        needed = self.ts > at[-1] - spec.lookback_us
+        self.ts, self.value = self.ts[needed], self.value[needed]
+        rows = pd.DataFrame({"step": steps, "value": np.where(met, values, np.nan), "since": since, "state": state})
+        return rows[met | before]
+
+
+class _AlertState(StatefulProcessor):
+    """Keeps a ``_Series`` for each key and judges its steps as the watermark passes them."""
+
+    def __init__(self, spec: AlertSpec):
+        self._spec = spec
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._stored = handle.getValueState("series", _STATE)
+
+    def _keep(self, series: _Series) -> None:
+        self._stored.update((series.ts.tolist(), series.value.tolist(), series.next_step, series.since))
+        next_us = self._spec.start_us + series.next_step * self._spec.step_us
+        self._handle.registerTimer(-(-next_us // 1000))
+
+    def _load(self) -> _Series:
+        ts, value, next_step, since = self._stored.get()
+        return _Series(np.array(ts, dtype="int64"), np.array(value, dtype="float64"), next_step, since)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(list(rows))
+        first = self._spec.first_step(int(arrived["ts_us"].min()))
+        series = self._load() if self._stored.exists() else _Series(np.array([]), np.array([]), first, _NO_RUN)
+        series.add(arrived["ts_us"].to_numpy(), arrived["value"].to_numpy())
+        # Samples behind the watermark never get here, so an earlier step is one not judged yet.
+        series.next_step = min(series.next_step, first)
+        self._keep(series)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self._stored.exists():
+            return
+        series = self._load()
+        rows = series.judge(self._spec, self._spec.last_step(timerValues.getCurrentWatermarkInMs() * 1000))
+        if len(series.ts):
+            self._keep(series)
+        else:
+            self._stored.clear()
+        yield rows.assign(series=key[0])[_ROW_NAMES]
+
+    def close(self) -> None:
+        pass
+
+
+def _alerts(rows: DataFrame, spec: AlertSpec) -> DataFrame:
+    """Judged steps in the shape of the batch ``sustained_alerts``."""
+    at = lambda step: F.timestamp_micros(F.lit(spec.start_us) + F.col(step) * F.lit(spec.step_us))
+    return rows.select(
+        F.lit(spec.metric).alias("metric"), F.map_from_entries(F.from_json("series", _LABELS)).alias("labels"), at("step").alias("t"),
+        F.when(F.col("state") != "resolved", F.col("value")).alias("value"), at("since").alias("active_since"), "state",
     )
-    result.where(F.col("kind") == "state").select(
-        "skey", "buf_ts", "buf_v", "committed_k", "run_since", "last_true"
-    ).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-    spark.createDataFrame([(int(max_ts),)], "max_ts long").write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}")
-
-
-def _series_samples(raw: DataFrame, spec: AlertSpec) -> tuple[DataFrame, int | None]:
-    """Samples of the alert's metric keyed by series, and the latest ts of any metric (the event clock)."""
-    parsed = S.parse_samples(raw)
-    latest = parsed.agg(F.max("ts_us")).first()[0]
-    picked = parsed.where(F.col("metric") == spec.metric)
-    return picked.select(F.to_json("lkey").alias("skey"), "ts_us", "value"), latest
 
 
 def start_sustained_alerts(
     samples: DataFrame, out: str, checkpoint: str, spec: AlertSpec = AlertSpec(), trigger: dict | None = None
 ) -> StreamingQuery:
-    """Advance per-series alert state with every micro-batch of raw samples."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        picked, latest = _series_samples(batch, spec)
-        _step(batch.sparkSession, picked, latest, out, batch_id, spec, closing=False)
-
+    """Write the alert rows of a stream of raw samples to ``out``, each once it is final.
+
+    Keyed state needs Spark's RocksDB state store, which this sets for the session.
+    """
+    samples.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    parsed = S.parse_samples(samples).withWatermark("ts", f"{int(spec.delay_s * 1000)} milliseconds")
+    # All metrics move the watermark: a filter that looks at the time stays behind it.
+    own = parsed.where(F.when(F.col("metric") == spec.metric, F.col("ts")).isNotNull())
+    keyed = own.select(F.to_json("lkey").alias("series"), "ts", "ts_us", "value").groupBy("series")
+    rows = keyed.transformWithStateInPandas(_AlertState(spec), _ROWS, outputMode="Append", timeMode="EventTime")
     return (
-        samples.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
+        _alerts(rows, spec).writeStream.format("parquet").outputMode("append")
+        .option("path", out).option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def close_sustained_alerts(spark: SparkSession, out: str, spec: AlertSpec = AlertSpec()) -> None:
-    """End of input: advance every series to the step of the latest sample."""
-    prev = _previous_id(spark, out, 1 << 62)
-    if prev is None:
-        return
-    empty = spark.createDataFrame([], "skey string, ts_us long, value double")
-    _step(spark, empty, None, out, prev + 1, spec, closing=True)
-
+def sustained_alerts_result(spark: SparkSession, out: str, checkpoint: str, end: Column, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """All alert rows up to the time ``end`` in microseconds, usually that of the latest sample.
 
-def sustained_alerts_result(spark: SparkSession, out: str, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """All alert rows written so far, in the shape of the batch ``sustained_alerts``."""
-    rows = spark.read.parquet(f"{out}/alerts")
-    step = int(spec.step_s * S.SECOND)
+    Rows that the stream has written are final. Those of the steps after its
+    watermark come from its stored state and may change while samples arrive.
+    """
 
-    def t_of(c):
-        return F.timestamp_micros(F.lit(spec.start_us) + F.col(c) * F.lit(step))
+    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                series = _Series(np.array(row.ts), np.array(row.value), row.next_step, row.since)
+                yield series.judge(spec, spec.last_step(row.end)).assign(series=row.series)[_ROW_NAMES]
 
-    return rows.select(
-        F.lit(spec.metric).alias("metric"),
-        F.map_from_entries(F.from_json("skey", _KEY_SCHEMA)).alias("labels"),
-        t_of("k").alias("t"),
-        "value",
-        t_of("since_k").alias("active_since"),
-        "state",
-    )
+    state = spark.read.format("statestore").option("stateVarName", "series").load(checkpoint)
+    open_steps = state.select("key.series", "value.*", end.alias("end")).mapInPandas(judge, _ROWS)
+    return spark.read.parquet(out).unionByName(_alerts(open_steps, spec))

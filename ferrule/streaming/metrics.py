@@ -1,15 +1,15 @@
 """Streaming metric jobs: StatsD roll-up in tumbling windows, counter rates in sliding windows.
 
-Both are event-time aggregations with a watermark (later events are dropped)
-in update mode. Each micro-batch's updated windows are written to
-``<out>/updates/batch_id=N`` (overwritten on replay); ``read_latest`` keeps
-the newest version of every window, so the result is complete at the end of
-the input without waiting for the watermark to close the last windows.
+Both are event-time aggregations with a watermark (later events are dropped).
+A window is written once, when the watermark closes it, so the output holds one
+row for each result however many micro-batches ran. The windows still open at
+the end of the input are computed when the result is read, from the events
+since the last closed window: a scan of little more than the watermark's delay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +18,33 @@ from ferrule.operators import series as S
 from ferrule.operators import statsd as SD
 
 
-def _latest_sink(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+def _start(closed: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (
+        closed.writeStream.format("parquet").outputMode("append")
+        .option("path", out).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
 
-    return write
+def _latest_us(closed: DataFrame, time: str) -> Column:
+    """The latest time among the closed windows; everything after it is still open."""
+    return F.lit(closed.agg(F.max(F.unix_micros(time))).first()[0] or 0)
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Newest version of every key among the written updates."""
-    ups = spark.read.parquet(f"{out}/updates")
-    others = [c for c in ups.columns if c not in keys and c != "batch_id"]
-    latest = ups.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+def _window_values(events: DataFrame, step_seconds: int, watermark: str, rules) -> DataFrame:
+    base = events.select(F.col("ts").cast("timestamp").alias("ts"), "name", "metric_type", "value", "sample_rate")
+    mapped = SD.apply_mapping(base, rules).withColumn("lkey", label_key(F.col("labels"))).withWatermark("ts", watermark)
+    mt = F.col("metric_type")
+    return SD.window_rollup(mapped, step_seconds).select(
+        "metric",
+        F.map_from_entries("lkey").alias("labels"),
+        "metric_type",
+        F.col("w.start").alias("window_start"),
+        F.when(mt == "c", F.col("wsum")).when(mt == "g", F.col("last")).cast("double").alias("value"),
+        F.when(mt == "ms", F.col("tcount")).cast("double").alias("count"),
+        F.when(mt == "ms", F.col("tsum")).cast("double").alias("sum"),
+    )
 
 
 def start_metric_rollup(
@@ -43,44 +57,32 @@ def start_metric_rollup(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-window StatsD values per series: weighted counter sums, last gauges, timer count and sum."""
-    base = events.select(F.col("ts").cast("timestamp").alias("ts"), "name", "metric_type", "value", "sample_rate")
-    mapped = (
-        SD.apply_mapping(base, rules)
-        .select("ts", "metric_type", "value", "sample_rate", "metric", label_key(F.col("labels")).alias("lkey"))
-        .withWatermark("ts", watermark)
-    )
-    per = SD.window_rollup(mapped, step_seconds)
-    mt = F.col("metric_type")
-    shaped = per.select(
-        "metric",
-        "lkey",
-        "metric_type",
-        F.col("w.start").alias("window_start"),
-        F.when(mt == "c", F.col("wsum")).when(mt == "g", F.col("last")).cast("double").alias("value"),
-        F.when(mt == "ms", F.col("tcount")).cast("double").alias("count"),
-        F.when(mt == "ms", F.col("tsum")).cast("double").alias("sum"),
-    )
-    return (
-        shaped.writeStream.outputMode("update")
-        .foreachBatch(_latest_sink(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(_window_values(events, step_seconds, watermark, rules), out, checkpoint, trigger)
+
+
+def metric_rollup_result(
+    spark: SparkSession, out: str, events: DataFrame, step_seconds: int = 15, rules=SD.EXPORTER_RULES
+) -> DataFrame:
+    """All windows of ``start_metric_rollup``; ``events`` is its source read as a table, for those still open."""
+    closed = spark.read.parquet(out)
+    since = F.timestamp_micros(_latest_us(closed, "window_start") + F.lit(step_seconds * S.SECOND))
+    return closed.unionByName(_window_values(events.where(F.col("ts") >= since), step_seconds, "0 seconds", rules))
 
 
-def metric_rollup_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final roll-up table of ``start_metric_rollup``."""
-    got = read_latest(spark, out, ["metric", "lkey", "metric_type", "window_start"])
-    return got.select(
-        "metric", F.map_from_entries("lkey").alias("labels"), "metric_type", "window_start", "value", "count", "sum"
+def _merge(a: Column, b: Column) -> Column:
+    """Summary of two stretches of a counter, the first one earlier."""
+    fell = (b["first_value"] < a["last_value"]) & ~F.isnan(a["last_value"])
+    return F.struct(
+        a["first_ts_us"].alias("first_ts_us"), a["first_value"].alias("first_value"),
+        b["last_ts_us"].alias("last_ts_us"), b["last_value"].alias("last_value"), (a["n"] + b["n"]).alias("n"),
+        (a["resets"] + b["resets"] + F.when(fell, a["last_value"]).otherwise(0.0)).alias("resets"),
     )
 
 
-_RESETS = (
-    "aggregate(sequence(1, size(_p) - 1), 0D, (acc, i) -> "
-    "acc + if(_p[i].value < _p[i - 1].value and not isnan(_p[i - 1].value), _p[i - 1].value, 0D))"
-)
+def _merged(stretches: Column) -> Column:
+    """One summary of distinct stretches, which are put in order of time."""
+    ordered = F.array_sort(stretches)
+    return F.reduce(F.slice(ordered, 2, F.size(ordered)), ordered[0], _merge)
 
 
 def start_counter_rate(
@@ -94,48 +96,40 @@ def start_counter_rate(
 ) -> StreamingQuery:
     """Per-second counter rate over (t - range, t] at every step-aligned t, from sliding windows.
 
-    Windows are [start, end) in Spark, so event time is shifted back 1 µs to
-    make them (t - range, t]. A window's samples (at most range/scrape
-    interval of them) are collected, sorted and folded for resets.
+    Samples are kept once, until their step closes and leaves a summary: first
+    and last sample, their number and the resets between. A sliding window
+    merges the summaries of its steps. ``range_s`` is a multiple of ``step_s``.
+    Spark's windows are [start, end), so event time is shifted back by 1 µs to
+    make them (t - range, t].
     """
-    parsed = S.parse_samples(samples).withColumn("_et", F.timestamp_micros(F.col("ts_us") - 1))
-    windows = (
-        parsed.withWatermark("_et", watermark)
-        .groupBy("metric", "lkey", F.window("_et", f"{range_s} seconds", f"{step_s} seconds").alias("w"))
-        .agg(F.collect_list(F.struct("ts_us", "value")).alias("_pts"))
+    value = F.col("value")
+    sample = F.struct(
+        F.col("ts_us").alias("first_ts_us"), value.alias("first_value"), F.col("ts_us").alias("last_ts_us"),
+        value.alias("last_value"), F.lit(1).alias("n"), F.lit(0.0).alias("resets"),
+    )
+    parsed = S.parse_samples(samples).withColumn("at", F.timestamp_micros(F.col("ts_us") - 1)).withWatermark("at", watermark)
+    steps = parsed.groupBy("metric", "lkey", F.window("at", f"{step_s} seconds").alias("w")).agg(
+        _merged(F.collect_set(sample)).alias("summary")
+    )
+    ranges = steps.groupBy("metric", "lkey", F.window("w", f"{range_s} seconds", f"{step_s} seconds").alias("range")).agg(
+        _merged(F.collect_list("summary")).alias("summary")
     )
+    k = F.unix_seconds("range.end") / F.lit(step_s)
+    ends = ranges.select("metric", "lkey", k.cast("long").alias("k"), "summary.*")
+    grid = S.Grid(0, step_s * S.SECOND, F.lit(None).cast("long"))
+    rates = S.extrapolated_increase(ends, grid, range_s).withColumn("value", F.col("value") / F.lit(float(range_s)))
+    return _start(_labelled(rates), out, checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        grid = S.Grid(0, step_s * S.SECOND, F.lit(None).cast("long"))
-        p = batch.withColumn("_p", F.array_sort(F.array_distinct("_pts")))
-        agg = p.select(
-            "metric",
-            "lkey",
-            (F.unix_micros(F.col("w.end")) / F.lit(step_s * S.SECOND)).cast("long").alias("k"),
-            F.size("_p").alias("n"),
-            F.col("_p")[0]["ts_us"].alias("first_ts_us"), F.col("_p")[0]["value"].alias("first_value"),
-            F.element_at("_p", -1)["ts_us"].alias("last_ts_us"), F.element_at("_p", -1)["value"].alias("last_value"),
-            F.when(F.size("_p") >= 2, F.expr(_RESETS)).alias("resets"),
-        )
-        keyed = agg.select("metric", "lkey", "k", grid.t_of(F.col("k")).alias("t"), F.col("last_ts_us").alias("last_us"))
-        inc = S.extrapolated_increase(agg, grid, range_s).select(
-            "metric", "lkey", "t", (F.col("value") / F.lit(float(range_s))).alias("value")
-        )
-        rows = keyed.join(inc, ["metric", "lkey", "t"], "left").select("metric", "lkey", "t", "value", "last_us")
-        rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    return (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def _labelled(rates: DataFrame) -> DataFrame:
+    return rates.select("metric", F.map_from_entries("lkey").alias("labels"), "t", "value")
 
 
-def counter_rate_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final rates of ``start_counter_rate``: windows with two or more samples, t up to the latest sample."""
-    latest = read_latest(spark, out, ["metric", "lkey", "t"])
-    end = latest.select(F.max("last_us")).scalar()
-    got = latest.where(F.col("value").isNotNull() & (F.unix_micros("t") <= end))
-    return got.select("metric", F.map_from_entries("lkey").alias("labels"), "t", "value")
+def counter_rate_result(spark: SparkSession, out: str, samples: DataFrame, range_s: int = 300, step_s: int = 15) -> DataFrame:
+    """All rates of ``start_counter_rate`` up to the latest sample; ``samples`` is its source read as a table."""
+    closed = spark.read.parquet(out)
+    until = _latest_us(closed, "t")
+    recent = samples.where(F.col("ts") > F.timestamp_micros(until - F.lit(range_s * S.SECOND)))
+    grid = S.Grid(0, step_s * S.SECOND, S.Grid.latest_us(samples))
+    still_open = S.counter_rate(S.parse_samples(recent), grid, range_s).where(F.unix_micros("t") > until)
+    return closed.unionByName(_labelled(still_open))

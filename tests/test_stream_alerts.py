@@ -5,8 +5,10 @@ import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from ferrule.operators import series as S
 from ferrule.streaming import alerts as SA
 
 T0 = datetime(2024, 3, 18, tzinfo=timezone.utc)
@@ -57,8 +59,12 @@ def _brute(rows, hold=300, step=15, look=300, threshold=1.5):
     return out
 
 
-def test_stream_matches_brute_force_across_restart(spark):
-    rows = _rows()
+@pytest.mark.parametrize("delay_s", [1200, 420])
+def test_stream_matches_brute_force_across_restart(spark, delay_s):
+    """With the short delay most steps are judged by the stream, with the long one most are still open."""
+    # Every other sample arrives up to 300 s late.
+    rows = sorted(_rows(), key=lambda r: r[2] + 300 * (r[2] % 2))
+    spec = SA.AlertSpec(delay_s=delay_s)
     work = tempfile.mkdtemp(prefix="stream-alerts-", dir="/tmp")
     src, out, ckpt = (os.path.join(work, d) for d in ("source", "out", "checkpoint"))
 
@@ -70,14 +76,13 @@ def test_stream_matches_brute_force_across_restart(spark):
     for part in (rows[: half // 2], rows[half // 2: half]):
         land(part)
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    SA.start_sustained_alerts(stream, out, ckpt).awaitTermination()
+    SA.start_sustained_alerts(stream, out, ckpt, spec).awaitTermination()
     land(rows[half:])
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    SA.start_sustained_alerts(stream, out, ckpt).awaitTermination()
-    SA.close_sustained_alerts(spark, out)
+    SA.start_sustained_alerts(stream, out, ckpt, spec).awaitTermination()
 
     got = set()
-    for r in SA.sustained_alerts_result(spark, out).withColumn("l", F.map_entries("labels")).collect():
+    for r in SA.sustained_alerts_result(spark, out, ckpt, S.Grid.latest_us(spark.read.parquet(src)), spec).withColumn("l", F.map_entries("labels")).collect():
         key = tuple(sorted((e["key"], e["value"]) for e in r.l))
         t = int((r.t.replace(tzinfo=timezone.utc) - T0).total_seconds())
         since = int((r.active_since.replace(tzinfo=timezone.utc) - T0).total_seconds())
@@ -85,3 +90,15 @@ def test_stream_matches_brute_force_across_restart(spark):
     want = _brute(rows)
     assert got == want
     assert any(w[4] == "resolved" and w[0][0][1] == "a" for w in want)
+
+
+def test_a_silent_series_is_resolved_by_the_time_of_others(spark):
+    work = tempfile.mkdtemp(prefix="stream-alerts-", dir="/tmp")
+    src, out, ckpt = (os.path.join(work, d) for d in ("source", "out", "checkpoint"))
+    late = ("node_load1", '{host="a"}', 45, 9.0)
+    for metric, labels, at, value in [("node_load1", '{host="a"}', 30, 2.0), ("node_load5", '{host="b"}', 7200, 0.0), late]:
+        spark.createDataFrame([(metric, labels, T0 + timedelta(seconds=at), value)], SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        SA.start_sustained_alerts(spark.readStream.schema(SCHEMA).parquet(src), out, ckpt).awaitTermination()
+    written = spark.read.parquet(out).orderBy("t").collect()
+    assert [r["state"] for r in written] == ["pending"] * 20 + ["resolved"]
+    assert {r["value"] for r in written} == {2.0, None}
