@@ -45,7 +45,7 @@ def label(labels: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))
 
 
-def with_labels(labels: Column, add: dict[str, str], only_if_absent: bool = False) -> Column:
+def with_labels(labels: Column, add: dict[str, str | Column], only_if_absent: bool = False) -> Column:
     """``labels`` with ``add`` merged in; existing keys are replaced unless ``only_if_absent``."""
     if not add:
         return labels

@@ -1,208 +1,121 @@
 """Alert rules of both monitoring stacks, routing, inhibition and notifications.
 
-A rule turns grid values into condition rows (result series ``lkey``, grid step
-``k``, tested value) and ``ferrule.operators.series.sustained`` gives each its
-pending/firing state. Rules are data (``ALERT_RULES``); their expressions are
-small DataFrame plans over the shared grid functions.
+Rules are data: SQL expressions over named readings of the samples. All rules
+are evaluated together. One pass lines up the readings of each label set and
+grid time in one row, every rule is tested on those rows, and only rows that
+meet a test, or that a rule still has to sum up, go on.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrule.functions.labels import key_to_map, label_key, with_labels
+from ferrule.functions.labels import key_to_map, label, label_key, with_labels
 from ferrule.operators import series as S
-from ferrule.session import scratch_path
 
 SCHEDULER_STACK_LABELS = {"cluster": "airflow-swarm", "environment": "production"}
 HOST_STACK_LABELS = {"monitor": "docker-host-alpha"}
 
+# What rules can read: the latest value of a metric, or its growth per second over so many seconds.
+READINGS: dict[str, tuple[str, int | None]] = {
+    "up": ("up", None),
+    "warehouse_up": ("pg_up", None),
+    "queue_up": ("redis_up", None),
+    "load": ("node_load1", None),
+    "last_seen": ("container_last_seen", None),
+    "memory": ("node_memory_MemTotal_bytes", None),
+    "memory_available": ("node_memory_MemAvailable_bytes", None),
+    "memory_free": ("node_memory_MemFree_bytes", None),
+    "memory_buffers": ("node_memory_Buffers_bytes", None),
+    "memory_cached": ("node_memory_Cached_bytes", None),
+    "disk": ("node_filesystem_size_bytes", None),
+    "disk_available": ("node_filesystem_avail_bytes", None),
+    "disk_free": ("node_filesystem_free_bytes", None),
+    "cpu_rate": ("node_cpu_seconds_total", 300),
+    "container_cpu_rate": ("container_cpu_usage_seconds_total", 300),
+    "failure_rate": ("airflow_task_instance_failed", 600),
+}
+
 
 @dataclass(frozen=True)
 class AlertRule:
-    """An alert: condition plan, hold, severity, grid step, description and stack labels."""
+    """An alert: tested value, hold, severity, grid step, description and stack labels.
+
+    ``value`` is SQL over the readings of one label set; the alert holds while
+    it meets ``test``. ``labels`` are values that the label set must have.
+    With ``by``, label sets that agree in those labels share one result: the
+    mean of their values or, with ``share_of``, the percentage that the sum of
+    their values leaves of the sum of that reading.
+    """
 
     name: str
     query: str
     severity: str
     hold_s: float
-    step_s: float
-    condition: Callable[[DataFrame, S.Grid], DataFrame]
+    step_s: int
+    value: str
+    test: str
     description: str
     stack_labels: dict[str, str] = field(default_factory=dict)
     stack: str = "scheduler"
+    labels: dict[str, str] = field(default_factory=dict)
+    by: tuple[str, ...] | None = None
+    share_of: str | None = None
 
-
-def _gv(samples, grid, metric, matchers=()):
-    return S.grid_values(S.select_metric(samples, metric, list(matchers)), grid)
-
-
-def _threshold(df: DataFrame, op: str, value: float) -> DataFrame:
-    """Rows that meet the test; NaN, which Spark ranks above every number, never does."""
-    v = F.col("value")
-    cond = {">": v > value, "<": v < value, "==": v == value}[op]
-    return df.where(cond & ~F.isnan("value")).select("lkey", "k", "t", "value")
-
-
-def _node_down(samples, grid):
-    return _threshold(_gv(samples, grid, "up", [("job", "=", "node-exporter")]), "==", 0)
-
-
-def _up_service(service):
-    def cond(samples, grid):
-        return _threshold(_gv(samples, grid, "up", [("service", "=", service)]), "==", 0)
-
-    return cond
-
-
-def _metric_zero(metric):
-    def cond(samples, grid):
-        return _threshold(_gv(samples, grid, metric), "==", 0)
-
-    return cond
-
-
-def _high_cpu_usage(samples, grid):
-    idle = S.counter_rate(S.select_metric(samples, "node_cpu_seconds_total", [("mode", "=", "idle")]), grid, 300)
-    by_node = S.aggregate_by(idle, "avg", ["node_name"])
-    busy = by_node.select(F.col("_g").alias("lkey"), "k", "t", (100 - F.col("value") * 100).alias("value"))
-    return _threshold(busy, ">", 80)
-
-
-def _high_memory_usage(samples, grid):
-    avail = _gv(samples, grid, "node_memory_MemAvailable_bytes")
-    total = _gv(samples, grid, "node_memory_MemTotal_bytes")
-    ratio = S.combine(avail, total, "/")
-    return _threshold(ratio.withColumn("value", 100 * (1 - F.col("value"))), ">", 85)
-
-
-def _disk_space_low(samples, grid):
-    root = [("mountpoint", "=", "/")]
-    ratio = S.combine(
-        _gv(samples, grid, "node_filesystem_avail_bytes", root), _gv(samples, grid, "node_filesystem_size_bytes", root), "/"
-    )
-    return _threshold(ratio.withColumn("value", F.col("value") * 100), "<", 10)
-
-
-def _container_down(samples, grid):
-    seen = _gv(samples, grid, "container_last_seen")
-    age = seen.withColumn("value", F.unix_micros("t") / F.lit(S.SECOND) - F.col("value"))
-    return _threshold(age, ">", 60)
-
-
-def _high_container_cpu(samples, grid):
-    rate = S.counter_rate(S.select_metric(samples, "container_cpu_usage_seconds_total"), grid, 300)
-    return _threshold(rate.withColumn("value", F.col("value") * 100), ">", 200)
-
-
-def _too_many_failed(samples, grid):
-    inc = S.counter_increase(S.select_metric(samples, "airflow_task_instance_failed"), grid, 600)
-    return _threshold(inc, ">", 10)
-
-
-def _high_cpu_load(samples, grid):
-    return _threshold(_gv(samples, grid, "node_load1"), ">", 1.5)
-
-
-def _high_memory_load(samples, grid):
-    def total(metric):
-        return _gv(samples, grid, metric).groupBy("k", "t").agg(F.sum("value").alias("value"))
-
-    parts = [_gv(samples, grid, f"node_memory_{m}_bytes") for m in ("MemFree", "Buffers", "Cached")]
-    free = S.combine(S.combine(parts[0], parts[1], "+"), parts[2], "+").groupBy("k", "t").agg(
-        F.sum("value").alias("free")
-    )
-    tot = total("node_memory_MemTotal_bytes")
-    j = tot.join(free.drop("t"), "k")
-    used = F.try_divide(F.col("value") - F.col("free"), F.col("value")) * 100
-    out = j.select(F.array().cast("array<struct<key:string,value:string>>").alias("lkey"), "k", "t", used.alias("value"))
-    return _threshold(out, ">", 85)
-
-
-def _high_storage_load(samples, grid):
-    aufs = [("fstype", "=", "aufs")]
-    size = _gv(samples, grid, "node_filesystem_size_bytes", aufs)
-    free = _gv(samples, grid, "node_filesystem_free_bytes", aufs)
-    ratio = S.combine(S.combine(size, free, "-"), size, "/")
-    return _threshold(ratio.withColumn("value", F.col("value") * 100), ">", 85)
+    def readings(self) -> set[str]:
+        return set(re.findall(r"\w+", f"{self.value} {self.share_of}")) & READINGS.keys()
 
 
 # The fifteen rules: eleven of the scheduler stack (30 s grid), four of the host stack (15 s grid).
 ALERT_RULES: list[AlertRule] = [
-    AlertRule("NodeDown", "alert_node_down", "critical", 120, 30, _node_down,
-              "No scrape of node {node_name} has succeeded for two minutes", SCHEDULER_STACK_LABELS),
-    AlertRule("HighCPUUsage", "alert_high_cpu_usage", "warning", 300, 30, _high_cpu_usage,
-              "{node_name} has kept its processors over 80% busy for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
-    AlertRule("HighMemoryUsage", "alert_high_memory_usage", "warning", 300, 30, _high_memory_usage,
+    AlertRule("NodeDown", "alert_node_down", "critical", 120, 30, "up", "= 0",
+              "No scrape of node {node_name} has succeeded for two minutes", SCHEDULER_STACK_LABELS, labels={"job": "node-exporter"}),
+    AlertRule("HighCPUUsage", "alert_high_cpu_usage", "warning", 300, 30, "100 - 100 * cpu_rate", "> 80",
+              "{node_name} has kept its processors over 80% busy for five minutes; latest {value}%", SCHEDULER_STACK_LABELS, labels={"mode": "idle"}, by=("node_name",)),
+    AlertRule("HighMemoryUsage", "alert_high_memory_usage", "warning", 300, 30, "100 * (1 - try_divide(memory_available, memory))", "> 85",
               "{node_name} has used over 85% of its memory for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
-    AlertRule("DiskSpaceLow", "alert_disk_space_low", "critical", 300, 30, _disk_space_low,
-              "Under a tenth of the root disk of {node_name} is free; latest {value}%", SCHEDULER_STACK_LABELS),
-    AlertRule("ContainerDown", "alert_container_down", "warning", 60, 30, _container_down,
+    AlertRule("DiskSpaceLow", "alert_disk_space_low", "critical", 300, 30, "100 * try_divide(disk_available, disk)", "< 10",
+              "Under a tenth of the root disk of {node_name} is free; latest {value}%", SCHEDULER_STACK_LABELS, labels={"mountpoint": "/"}),
+    AlertRule("ContainerDown", "alert_container_down", "warning", 60, 30, "unix_micros(t) / 1e6 - last_seen", "> 60",
               "Last sign of container {name} came {value} seconds ago", SCHEDULER_STACK_LABELS),
-    AlertRule("HighContainerCPU", "alert_high_container_cpu", "warning", 300, 30, _high_container_cpu,
+    AlertRule("HighContainerCPU", "alert_high_container_cpu", "warning", 300, 30, "100 * container_cpu_rate", "> 200",
               "Container {name} has kept more than two cores busy for five minutes; latest {value}%", SCHEDULER_STACK_LABELS),
     AlertRule("AirflowWebserverDown", "alert_airflow_webserver_down", "critical", 60, 30,
-              _up_service("airflow-webserver"), "The scheduler web page at {instance} gives no answer since a minute",
-              SCHEDULER_STACK_LABELS),
+              "up", "= 0", "The scheduler web page at {instance} gives no answer since a minute",
+              SCHEDULER_STACK_LABELS, labels={"service": "airflow-webserver"}),
     AlertRule("AirflowSchedulerDown", "alert_airflow_scheduler_down", "critical", 60, 30,
-              _up_service("airflow-scheduler"), "The scheduler process at {instance} gives no answer since a minute",
-              SCHEDULER_STACK_LABELS),
-    AlertRule("TooManyFailedTasks", "alert_too_many_failed_tasks", "warning", 300, 30, _too_many_failed,
+              "up", "= 0", "The scheduler process at {instance} gives no answer since a minute",
+              SCHEDULER_STACK_LABELS, labels={"service": "airflow-scheduler"}),
+    AlertRule("TooManyFailedTasks", "alert_too_many_failed_tasks", "warning", 300, 30, "600 * failure_rate", "> 10",
               "Failed tasks within ten minutes: {value}", SCHEDULER_STACK_LABELS),
-    AlertRule("PostgresDown", "alert_postgres_down", "critical", 60, 30, _metric_zero("pg_up"),
+    AlertRule("PostgresDown", "alert_postgres_down", "critical", 60, 30, "warehouse_up", "= 0",
               "The warehouse database behind {instance} refuses connections", SCHEDULER_STACK_LABELS),
-    AlertRule("RedisDown", "alert_redis_down", "critical", 60, 30, _metric_zero("redis_up"),
+    AlertRule("RedisDown", "alert_redis_down", "critical", 60, 30, "queue_up", "= 0",
               "The task queue behind {instance} refuses connections", SCHEDULER_STACK_LABELS),
-    AlertRule("monitor_service_down", "alert_monitor_service_down", "critical", 30, 15, _metric_zero("up"),
+    AlertRule("monitor_service_down", "alert_monitor_service_down", "critical", 30, 15, "up", "= 0",
               "Scrapes of {instance} fail", HOST_STACK_LABELS, "host"),
-    AlertRule("high_cpu_load", "alert_high_cpu_load", "warning", 30, 15, _high_cpu_load,
+    AlertRule("high_cpu_load", "alert_high_cpu_load", "warning", 30, 15, "load", "> 1.5",
               "One-minute load {value} on {instance} ({job})",
               HOST_STACK_LABELS, "host"),
-    AlertRule("high_memory_load", "alert_high_memory_load", "warning", 30, 15, _high_memory_load,
-              "{value}% of the host memory is taken", HOST_STACK_LABELS, "host"),
-    AlertRule("high_storage_load", "alert_high_storage_load", "warning", 30, 15, _high_storage_load,
+    AlertRule("high_memory_load", "alert_high_memory_load", "warning", 30, 15, "memory_free + memory_buffers + memory_cached", "> 85",
+              "{value}% of the host memory is taken", HOST_STACK_LABELS, "host", by=(), share_of="memory"),
+    AlertRule("high_storage_load", "alert_high_storage_load", "warning", 30, 15, "100 * try_divide(disk - disk_free, disk)", "> 85",
               "{value}% of the storage of {instance} is taken ({job})",
-              HOST_STACK_LABELS, "host"),
+              HOST_STACK_LABELS, "host", labels={"fstype": "aufs"}),
 ]
 RULES_BY_QUERY = {r.query: r for r in ALERT_RULES}
 
 ALERT_COLS = ["alertname", "severity", "labels", "t", "value", "active_since", "state"]
 
 
-def evaluate_rule(
-    samples: DataFrame, rule: AlertRule, end_source: DataFrame | None = None, end_us: F.Column | None = None
-) -> DataFrame:
-    """Pending and firing rows of one rule on its grid.
-
-    ``end_source`` fixes the grid's end (its latest ts); by default ``samples``.
-    ``end_us`` gives that end directly when it is already known.
-    """
-    source = end_source if end_source is not None else samples
-    grid = S.Grid.over(source, rule.step_s, end_us=end_us)
-    cond = rule.condition(samples, grid)
-    states = S.sustained(cond, ["lkey"], grid, rule.hold_s)
-    base = key_to_map(F.col("lkey"))
-    labels = with_labels(base, {"alertname": rule.name, "severity": rule.severity})
-    labels = with_labels(labels, rule.stack_labels, only_if_absent=True)
-    return states.select(
-        F.lit(rule.name).alias("alertname"),
-        F.lit(rule.severity).alias("severity"),
-        labels.alias("labels"),
-        "t",
-        "value",
-        "active_since",
-        "state",
-    )
-
-
-def describe(rule: AlertRule) -> F.Column:
+def describe(rule: AlertRule) -> Column:
     """The rule's text with label and value placeholders filled."""
-    import re
-
     parts, pos = [], 0
     for m in re.finditer(r"\{(\w+)\}", rule.description):
         if m.start() > pos:
@@ -217,21 +130,85 @@ def describe(rule: AlertRule) -> F.Column:
     return F.concat(*parts)
 
 
+def _line_up(samples: DataFrame, rules: list[AlertRule]) -> DataFrame:
+    """(lkey, t) with one column for each reading of the rules, NULL where a label set lacks it.
+
+    Readings of one kind share a grid, the finest that their rules need.
+    """
+    end_us = S.Grid.latest_us(samples)
+    steps: dict[int | None, int] = {}
+    for rule in rules:
+        for _, span in map(READINGS.get, rule.readings()):
+            steps[span] = min(steps.get(span, rule.step_s), rule.step_s)
+    names = sorted(set().union(*[rule.readings() for rule in rules]))
+    parts = []
+    for span, step in steps.items():
+        grid = S.Grid.over(samples, step, end_us=end_us)
+        own = samples.where(F.col("metric").isin([READINGS[name][0] for name in names if READINGS[name][1] == span]))
+        values = S.grid_values(own, grid) if span is None else S.counter_rate(own, grid, span)
+        parts.append(values.select("metric", "lkey", "t", "value"))
+    of = lambda name: F.max(F.when(F.col("metric") == READINGS[name][0], F.col("value")))
+    return reduce(DataFrame.union, parts).groupBy("lkey", "t").agg(*[of(name).alias(name) for name in names])
+
+
+def _true(value: Column, test: str) -> Column:
+    """Whether a value meets a test; NaN, which Spark ranks above every number, never does."""
+    compare = {"=": value == float(test[1:]), ">": value > float(test[1:]), "<": value < float(test[1:])}
+    return compare[test[0]] & ~F.isnan(value)
+
+
+def _results(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
+    """(alertname, lkey, t, value) wherever a rule's condition holds."""
+    labels = key_to_map(F.col("lkey"))
+
+    def candidate(rule: AlertRule) -> Column:
+        value, whole = F.expr(rule.value).cast("double"), F.expr(rule.share_of or "NULL").cast("double")
+        on_grid = (F.unix_micros("t") - F.lit(S._micros(S.GRID_START))) % F.lit(rule.step_s * S.SECOND) == 0
+        wanted = _true(value, rule.test) if rule.by is None else value.isNotNull() | whole.isNotNull()
+        for name, text in rule.labels.items():
+            wanted = wanted & (label(labels, name) == text)
+        group = F.col("lkey") if rule.by is None else F.filter("lkey", lambda e: e["key"].isin(*rule.by) if rule.by else F.lit(False))
+        row = F.struct(F.lit(rule.name).alias("alertname"), group.alias("lkey"), value.alias("value"), whole.alias("whole"))
+        return F.when(on_grid & wanted, row)
+
+    found = readings.select("t", F.inline(F.array_compact(F.array(*[candidate(rule) for rule in rules]))))
+    summed = found.groupBy("alertname", "lkey", "t").agg(F.avg("value").alias("mean"), F.sum("value").alias("part"), F.sum("whole").alias("whole"))
+    share = F.try_divide(F.col("whole") - F.col("part"), F.col("whole")) * 100
+    value = F.when(F.col("alertname").isin([rule.name for rule in rules if rule.share_of]), share).otherwise(F.col("mean"))
+    results = summed.select("alertname", "lkey", "t", value.alias("value"))
+    return results.where(_of_rule(rules, lambda rule: _true(F.col("value"), rule.test)))
+
+
+def _of_rule(rules: list[AlertRule], column: Callable[[AlertRule], Column]) -> Column:
+    """A column that depends on the row's rule."""
+    return F.coalesce(*[F.when(F.col("alertname") == rule.name, column(rule)) for rule in rules])
+
+
 def evaluate_all(samples: DataFrame, rules: list[AlertRule] = ALERT_RULES) -> DataFrame:
-    """Union of every rule's rows with a filled description.
+    """Pending and firing rows of all rules with a filled description.
 
-    The samples are written once, one folder for each metric, and every rule
-    reads only its own metrics. All grids end at the same latest sample time.
+    Every grid ends at the latest of all samples.
     """
-    path = scratch_path(samples.sparkSession, "samples")
-    samples.write.partitionBy("metric").parquet(path)
-    samples = samples.sparkSession.read.schema(samples.schema).parquet(path)
-    end_us = F.lit(samples.agg(F.max("ts_us")).first()[0])
-    out = None
-    for r in rules:
-        df = evaluate_rule(samples, r, end_us=end_us).withColumn("description", describe(r))
-        out = df if out is None else out.unionByName(df)
-    return out
+    results = _results(_line_up(samples, rules), rules).withColumns(
+        {"step_us": _of_rule(rules, lambda rule: F.lit(rule.step_s * S.SECOND)), "hold_s": _of_rule(rules, lambda rule: F.lit(float(rule.hold_s)))}
+    )
+    grid = S.Grid(S._micros(S.GRID_START), F.col("step_us"), F.lit(None))
+    k = ((F.unix_micros("t") - F.lit(grid.start_us)) / grid.step_us).cast("long")
+    states = S.sustained(results.withColumn("k", k), ["alertname", "lkey"], grid, F.col("hold_s"))
+
+    named = with_labels(key_to_map(F.col("lkey")), {"alertname": F.col("alertname"), "severity": F.col("severity")})
+    of_stack = [
+        F.when(F.col("alertname").isin([rule.name for rule in rules if rule.stack == stack]), with_labels(named, extra, only_if_absent=True))
+        for stack, extra in {rule.stack: rule.stack_labels for rule in rules}.items()
+    ]
+    severe = states.withColumn("severity", _of_rule(rules, lambda rule: F.lit(rule.severity)))
+    labelled = severe.withColumn("labels", F.coalesce(*of_stack))
+    return labelled.select(*ALERT_COLS, _of_rule(rules, describe).alias("description"))
+
+
+def evaluate_rule(samples: DataFrame, rule: AlertRule) -> DataFrame:
+    """Pending and firing rows of one rule."""
+    return evaluate_all(samples, [rule]).select(*ALERT_COLS)
 
 
 HOST_RULES = {r.name for r in ALERT_RULES if r.stack == "host"}
@@ -314,7 +291,7 @@ RECEIVER_TIMING = {
 }
 
 
-def _lookup(values: dict[str, F.Column], key: str, default: F.Column) -> F.Column:
+def _lookup(values: dict[str, Column], key: str, default: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*[x for name, value in values.items() for x in (F.lit(name), value)]), F.col(key)), default)
 
 

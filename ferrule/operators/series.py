@@ -43,10 +43,10 @@ def _micros(dt: datetime) -> int:
 
 @dataclass(frozen=True)
 class Grid:
-    """Evaluation times start + k*step up to end (both included)."""
+    """Evaluation times start + k*step up to end (both included). The step may differ by row."""
 
     start_us: int
-    step_us: int
+    step_us: int | Column
     end_us: Column
 
     @staticmethod
@@ -266,7 +266,7 @@ def combine(left: DataFrame, right: DataFrame | float, op: str) -> DataFrame:
     return j.select("lkey", "k", "t", f(F.col("value"), F.col("_rv")).alias("value"))
 
 
-def sustained(cond_rows: DataFrame, series_cols: list[str], grid: Grid, hold_s: float) -> DataFrame:
+def sustained(cond_rows: DataFrame, series_cols: list[str], grid: Grid, hold_s: float | Column) -> DataFrame:
     """Pending/firing state of rows where a condition holds (one row per series and step k).
 
     A run is a sequence of consecutive steps; a false or missing step ends it.
@@ -278,7 +278,7 @@ def sustained(cond_rows: DataFrame, series_cols: list[str], grid: Grid, hold_s:
     starts = F.when(F.coalesce(F.lag("k").over(w), F.lit(-2)) != F.col("k") - 1, F.col("k"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = cond_rows.withColumn("_start", starts).withColumn("_since_k", F.max("_start").over(running))
-    held = (F.col("k") - F.col("_since_k")) * F.lit(grid.step_us) >= F.lit(int(hold_s * SECOND))
+    held = (F.col("k") - F.col("_since_k")) * F.lit(grid.step_us) >= F.lit(hold_s) * SECOND
     return out.select(
         *[c for c in cond_rows.columns],
         grid.t_of(F.col("_since_k")).alias("active_since"),
