@@ -251,6 +251,31 @@ def rollup(events: DataFrame, step_seconds: int = 15) -> DataFrame:
     )
 
 
+def timer_sketches(events: DataFrame, step_seconds: int = 300, k: int = 1000) -> DataFrame:
+    """(metric, lkey, window_start, sketch): what each timer series measured per step, in seconds.
+
+    A sketch takes some kilobytes however many events it has seen, so it can be
+    stored in place of them; ``k`` sets its size and accuracy (1000: ranks
+    within about 0.3%). Values that are NULL or NaN count for nothing.
+    """
+    timers = events.where((F.col("metric_type") == "ms") & ~F.isnan("value"))
+    step = F.window(F.col("ts").cast("timestamp"), f"{int(step_seconds)} seconds")
+    steps = timers.groupBy("metric", "lkey", step.alias("w")).agg(F.kll_sketch_agg_double(F.col("value") / 1000.0, k).alias("sketch"))
+    return steps.select("metric", "lkey", F.col("w.start").alias("window_start"), "sketch")
+
+
+def period_quantiles(sketches: DataFrame, period: str, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Quantiles of each timer series per period, any multiple of the sketches' step, without the events."""
+    merged = sketches.groupBy("metric", "lkey", F.window("window_start", period).alias("w")).agg(
+        F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    at = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))).alias(f"p{q * 100:g}".replace(".", "_"))
+    return merged.select(
+        "metric", F.map_from_entries("lkey").alias("labels"), F.col("w.start").alias("period_start"),
+        F.kll_sketch_get_n_double("sketch").alias("observations"), *[at(q) for q in quantiles],
+    )
+
+
 def timer_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of each timer series in seconds (observed values, rank error 1/accuracy)."""
     timers = events.where(F.col("metric_type") == "ms")

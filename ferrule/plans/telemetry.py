@@ -54,6 +54,11 @@ def timer_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return SD.timer_quantiles(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES))
 
 
+def timer_quantiles_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly observations, median, 90th and 99th percentile of each timer series, merged from five-minute sketches."""
+    return SD.period_quantiles(SD.timer_sketches(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES)), "1 hour")
+
+
 def task_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Per day and scheduled task: finishes, failures, retries and running times."""
     return SD.task_reliability(SD.mapped_events(_events(spark, root), SD.EXPORTER_RULES))
