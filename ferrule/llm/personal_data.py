@@ -219,7 +219,7 @@ def labelled_stretches(docs: DataFrame, text: str = "text", sample: int = SAMPLE
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """Replaces the text by ``base`` and ``added``, arrays of (kind, start, end) in code points; null has none."""
-    others = [c for c in docs.columns if c != text and c not in ("base", "added")]
+    others = [c for c in docs.columns if c != text and c.lower() not in ("base", "added")]
     kind = "array<struct<kind:string,start:bigint,end:bigint>>"
     schema = docs.select(*[f"`{c}`" for c in others], F.lit(None).cast(kind).alias("base"), F.lit(None).cast(kind).alias("added")).schema
 

@@ -10,7 +10,6 @@ reported too. Both models are counted from labelled samples with Spark.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,32 +57,42 @@ def _pairs(value: str) -> np.ndarray:
     return codes[:-1] * len(ALPHABET) + codes[1:]
 
 
-def labelled_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(random, pair, n): character pairs of secrets that patterns found, and of all other words.
-
-    The patterns are the labels; every document is counted, and each batch
-    sends only its totals.
-    """
+def labelled_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(word, random): every different word of all texts, and whether a pattern found it to be a secret anywhere."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words: Counter[str] = Counter()
-            secrets: Counter[str] = Counter()
+            words: set[str] = set()
+            secrets: set[str] = set()
             for value in frame[text].dropna():
                 spans = pattern_spans(value)
                 found = [value[a:b] for k, a, b in spans if k > 0]
                 found += [m[2] for m in _ASSIGN.finditer(value) if len(m[2]) >= SHORTEST] if any(k == 0 for k, _, _ in spans) else []
-                secrets.update(x for s in set(found) for x in _STRING.findall(s))
+                secrets.update(x for s in found for x in _STRING.findall(s))
                 words.update(_WORD.findall(value))
-            for label, counted in ((True, secrets), (False, words)):
-                table = np.zeros(len(ALPHABET) ** 2, dtype=np.int64)
-                for value in counted:
-                    if label or value not in secrets:
-                        np.add.at(table, _pairs(value), 1)
-                seen = np.flatnonzero(table)
-                yield pd.DataFrame({"random": label, "pair": seen, "n": table[seen]})
+            yield pd.DataFrame([(w, False) for w in words - secrets] + [(s, True) for s in secrets], columns=["word", "random"])
+
+    words = docs.select(F.col(f"`{text}`").alias(text)).mapInPandas(run, "word string, random boolean")
+    return words.groupBy("word").agg(F.max("random").alias("random"))
+
+
+def labelled_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(random, pair, n): character pairs of secrets that patterns found, and of all other words.
+
+    The patterns are the labels. Each different string of the whole table
+    counts once, so the numbers don't depend on how the table is split, and
+    each task sends only its totals.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros((2, len(ALPHABET) ** 2), dtype=np.int64)
+        for frame in frames:
+            for word, random in zip(frame["word"], frame["random"]):
+                np.add.at(totals[int(random)], _pairs(word), 1)
+        random, pair = np.nonzero(totals)
+        yield pd.DataFrame({"random": random.astype(bool), "pair": pair, "n": totals[random, pair]})
 
-    return docs.select(F.col(f"`{text}`").alias(text)).mapInPandas(run, "random boolean, pair bigint, n bigint")
+    return labelled_words(docs, text).mapInPandas(run, "random boolean, pair bigint, n bigint")
 
 
 def train(pairs: DataFrame) -> np.ndarray:
@@ -116,7 +125,7 @@ def find_spans(text: str | None, ratios: np.ndarray) -> tuple[list[Span], list[S
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
     """Replaces the text by ``base`` and ``added``, arrays of (kind, start, end) in code points; null has none."""
-    others = [c for c in docs.columns if c != text and c not in ("base", "added")]
+    others = [c for c in docs.columns if c != text and c.lower() not in ("base", "added")]
     kind = "array<struct<kind:string,start:bigint,end:bigint>>"
     schema = docs.select(*[f"`{c}`" for c in others], F.lit(None).cast(kind).alias("base"), F.lit(None).cast(kind).alias("added")).schema
 

@@ -247,3 +247,15 @@ def test_site_quality_on_held_out_documents(spark):
     assert len(scored) == len(rows)
     assert all((r["posterior"] > 0.5) == (r["doc_id"] % 4 != 0) for r in scored if 300 <= r["doc_id"] < 400)
     assert site_quality.fit_classifier(docs, labels.withColumn("good", F.lit(True))) is None
+
+
+def test_secret_models_do_not_depend_on_the_split(spark):
+    # Invented secrets; one of them also occurs as an ordinary word of another row.
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20)]
+    texts = [f"secret: {k} ordinary_identifier words{i % 3} repeated" for i, k in enumerate(keys)] + [keys[0].upper(), keys[1], None, ""]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, Base string")
+    one, many = (secrets.train(secrets.labelled_pairs(docs.repartition(n))) for n in (1, 50))
+    assert (one == many).all()
+    assert secrets.labelled_words(docs).where("random").count() == len(keys)
+    found = secrets.find_secrets(docs, one)
+    assert found.columns == ["doc_id", "base", "added"] and found.select("base").count() == len(texts)
