@@ -151,10 +151,11 @@ def _line_up(samples: DataFrame, rules: list[AlertRule]) -> DataFrame:
     return reduce(DataFrame.union, parts).groupBy("lkey", "t").agg(*[of(name).alias(name) for name in names])
 
 
-def _true(value: Column, test: str) -> Column:
-    """Whether a value meets a test; NaN, which Spark ranks above every number, never does."""
-    compare = {"=": value == float(test[1:]), ">": value > float(test[1:]), "<": value < float(test[1:])}
-    return compare[test[0]] & ~F.isnan(value)
+def meets(value: Column, test: str) -> Column:
+    """Whether a value meets a test like ``> 80``; NaN, which Spark ranks above every number, never does."""
+    op, bound = test.split()
+    compare = {"=": value == float(bound), "==": value == float(bound), ">": value > float(bound), "<": value < float(bound)}
+    return compare[op] & ~F.isnan(value)
 
 
 def _results(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
@@ -164,7 +165,7 @@ def _results(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
     def candidate(rule: AlertRule) -> Column:
         value, whole = F.expr(rule.value).cast("double"), F.expr(rule.share_of or "NULL").cast("double")
         on_grid = (F.unix_micros("t") - F.lit(S._micros(S.GRID_START))) % F.lit(rule.step_s * S.SECOND) == 0
-        wanted = _true(value, rule.test) if rule.by is None else value.isNotNull() | whole.isNotNull()
+        wanted = meets(value, rule.test) if rule.by is None else value.isNotNull() | whole.isNotNull()
         for name, text in rule.labels.items():
             wanted = wanted & (label(labels, name) == text)
         group = F.col("lkey") if rule.by is None else F.filter("lkey", lambda e: e["key"].isin(*rule.by) if rule.by else F.lit(False))
@@ -176,7 +177,7 @@ def _results(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
     share = F.try_divide(F.col("whole") - F.col("part"), F.col("whole")) * 100
     value = F.when(F.col("alertname").isin([rule.name for rule in rules if rule.share_of]), share).otherwise(F.col("mean"))
     results = summed.select("alertname", "lkey", "t", value.alias("value"))
-    return results.where(_of_rule(rules, lambda rule: _true(F.col("value"), rule.test)))
+    return results.where(_of_rule(rules, lambda rule: meets(F.col("value"), rule.test)))
 
 
 def _of_rule(rules: list[AlertRule], column: Callable[[AlertRule], Column]) -> Column:

@@ -153,7 +153,7 @@ def sustained_alerts(
     samples = _samples(spark, root)
     grid = S.Grid.over(samples, step_s)
     vals = S.grid_values(S.select_metric(samples, metric), grid)
-    cond = A._threshold(vals.select("metric", "lkey", "k", "t", "value"), op, threshold).withColumn("metric", F.lit(metric))
+    cond = vals.where(A.meets(F.col("value"), f"{op} {threshold}")).select("metric", "lkey", "k", "t", "value")
     states = S.sustained(cond, ["metric", "lkey"], grid, hold_s)
     return _out(states, "t", "value", "active_since", "state")
 

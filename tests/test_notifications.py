@@ -26,7 +26,7 @@ def test_an_alert_of_over_two_hours_gives_one_first_notice_repeats_and_one_resol
 
 def test_nan_meets_no_threshold(spark):
     rows = spark.createDataFrame([(1, 1, 1, float("nan")), (2, 1, 1, 9.0)], "lkey int, k int, t int, value double")
-    assert [r["lkey"] for r in rows.where(alerts._true(F.col("value"), "> 5")).collect()] == [2]
+    assert [r["lkey"] for r in rows.where(alerts.meets(F.col("value"), "> 5")).collect()] == [2]
 
 
 def of_hosts(spark, *times):
