@@ -108,3 +108,28 @@ def test_label_order_does_not_split_series(spark):
     s = S.parse_samples(spark.createDataFrame(data, "metric string, labels string, ts timestamp, value double"))
     keys = {tuple(tuple(e) for e in r.lkey) for r in s.collect()}
     assert keys == {(("a", "1"), ("b", 'x"y'))}
+
+
+def _window_rows(df):
+    """The row types that windows sort and hold."""
+    waiting, found = [df._jdf.queryExecution().optimizedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            found.append(node.schema().simpleString())
+    return found
+
+
+@pytest.mark.parametrize("operator", [S.counter_increase, S.counter_rate, S.counter_irate, S.grid_values])
+def test_sorted_rows_hold_no_labels(spark, operator):
+    s = _samples(spark, [(0, 1), (15, 2)])
+    rows = _window_rows(operator(s, S.Grid.over(s), 60))
+    assert rows and not [r for r in rows if "array" in r or "string,string" in r]
+
+
+def test_missing_and_empty_labels_are_two_series(spark):
+    data = [("m", labels, T0 + timedelta(seconds=at), float(at)) for labels in (None, "{}", '{a="1"}') for at in (0, 15)]
+    s = S.parse_samples(spark.createDataFrame(data, "metric string, labels string, ts timestamp, value double"))
+    found = S.counter_irate(s, S.Grid.over(s), 60).collect()
+    assert sorted(str(r.lkey) for r in found) == ["None", "[Row(key='a', value='1')]", "[]"]
