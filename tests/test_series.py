@@ -133,3 +133,20 @@ def test_missing_and_empty_labels_are_two_series(spark):
     s = S.parse_samples(spark.createDataFrame(data, "metric string, labels string, ts timestamp, value double"))
     found = S.counter_irate(s, S.Grid.over(s), 60).collect()
     assert sorted(str(r.lkey) for r in found) == ["None", "[Row(key='a', value='1')]", "[]"]
+
+
+def test_longer_tables_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(S, "_TASK_ROWS", 10)
+    s = _samples(spark, [(3600 * hour, hour) for hour in range(95)])
+    for operator in (S.counter_increase, S.grid_values):
+        assert operator(S.numbered(s), S.Grid.over(s), 60).rdd.getNumPartitions() == 10
+
+
+def test_labels_parsed_once_are_those_parsed_with_every_sample(spark):
+    texts = (None, "{}", '{a="1",b="2"}', '{b="2",a="1"}', '{a="1",b="2"}')
+    data = [("m", labels, T0 + timedelta(seconds=at), float(at)) for at, labels in enumerate(texts)]
+    raw = spark.createDataFrame(data, "metric string, labels string, ts timestamp, value double")
+    once = S.parse_once(raw)
+    assert sorted(map(str, once.collect())) == sorted(map(str, S.parse_samples(raw).drop("label_text").collect()))
+    # Rows with their samples hold no step that parses text.
+    assert "regexp" not in once._jdf.queryExecution().optimizedPlan().toString()
