@@ -5,6 +5,7 @@ from datetime import date
 from ferrule.plans import catalog, warehouse
 from ferrule.sources.sinks import read_current
 from ferrule.sources.feeds import FEEDS
+from ferrule.sources.lines import read_file_lines
 from ferrule.sources.supplier_files import DeliveryLayout, list_day
 
 HEADER = ["Artikelnummer", "Bezeichnung", "Kategorie"]
@@ -79,3 +80,19 @@ def test_only_the_day_asked_for_is_listed_and_read(spark, tmp_path):
     assert list_day(spark, str(store), date(2024, 4, 4)).count() == 0
     rows = catalog.catalog_from_files(spark, str(store), str(tmp_path / "out"), date(2024, 4, 2), only_day=True).collect()
     assert [r.source_file for r in rows] == ["raw/german_catalog/year=2024/month=04/day=02/a.csv"]
+
+
+def test_lines_of_a_split_file_are_numbered_where_they_are_read(spark, tmp_path):
+    want = {("a.csv", i + 1, b"%d" % i) for i in range(3000)} | {("b.csv", 1, b"x"), ("b.csv", 2, b"")}
+    _put(tmp_path / "a.csv", b"".join(b"%d\r\n" % i for i in range(3000)))
+    _put(tmp_path / "b.csv", b"x\n\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_file_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 10
+        assert {(r.file_path, r.line_no, bytes(r.line)) for r in lines.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "hashpartitioning" not in plan
