@@ -69,20 +69,23 @@ def metric_rollup_result(
     return closed.unionByName(_window_values(events.where(F.col("ts") >= since), step_seconds, "0 seconds", rules))
 
 
-def _merge(a: Column, b: Column) -> Column:
-    """Summary of two stretches of a counter, the first one earlier."""
-    fell = (b["first_value"] < a["last_value"]) & ~F.isnan(a["last_value"])
-    return F.struct(
-        a["first_ts_us"].alias("first_ts_us"), a["first_value"].alias("first_value"),
-        b["last_ts_us"].alias("last_ts_us"), b["last_value"].alias("last_value"), (a["n"] + b["n"]).alias("n"),
-        (a["resets"] + b["resets"] + F.when(fell, a["last_value"]).otherwise(0.0)).alias("resets"),
-    )
+def _range_ends(samples: Column, steps: Column, range_us: int, step_us: int) -> Column:
+    """For each step the first and last of the ordered samples in its range, their number and the resets between."""
+    end = lambda k: k * F.lit(step_us)
+    within = lambda k: F.filter(samples, lambda s: (s["ts_us"] > end(k) - F.lit(range_us)) & (s["ts_us"] <= end(k)))
+    ranges = F.transform(steps, lambda k: F.struct(k.alias("k"), within(k).alias("found")))
 
+    def add(a: Column, s: Column) -> Column:
+        fell = (s["value"] < a["last"]) & ~F.isnan(a["last"])
+        return F.struct(s["value"].alias("last"), (a["resets"] + F.when(fell, a["last"]).otherwise(0.0)).alias("resets"))
 
-def _merged(stretches: Column) -> Column:
-    """One summary of distinct stretches, which are put in order of time."""
-    ordered = F.array_sort(stretches)
-    return F.reduce(F.slice(ordered, 2, F.size(ordered)), ordered[0], _merge)
+    none = F.struct(F.lit(None).cast("double").alias("last"), F.lit(0.0).alias("resets"))
+    first, last = (lambda r: F.get(r["found"], F.lit(0))), (lambda r: F.get(r["found"], F.size(r["found"]) - 1))
+    return F.transform(F.filter(ranges, lambda r: F.size(r["found"]) > 1), lambda r: F.struct(
+        r["k"].alias("k"), first(r)["ts_us"].alias("first_ts_us"), first(r)["value"].alias("first_value"),
+        last(r)["ts_us"].alias("last_ts_us"), last(r)["value"].alias("last_value"), F.size(r["found"]).alias("n"),
+        F.aggregate(r["found"], none, add, lambda a: a["resets"]).alias("resets"),
+    ))
 
 
 def start_counter_rate(
@@ -96,26 +99,19 @@ def start_counter_rate(
 ) -> StreamingQuery:
     """Per-second counter rate over (t - range, t] at every step-aligned t, from sliding windows.
 
-    Samples are kept once, until their step closes and leaves a summary: first
-    and last sample, their number and the resets between. A sliding window
-    merges the summaries of its steps. ``range_s`` is a multiple of ``step_s``.
-    Spark's windows are [start, end), so event time is shifted back by 1 µs to
-    make them (t - range, t].
+    A window answers all steps in twice the range and also holds the range
+    before them, so a sample is kept one and a half times on average, however
+    short the steps are. ``range_s`` is a multiple of ``step_s``. Spark's
+    windows are [start, end), so event time is shifted back by 1 µs to make
+    them (start, end].
     """
-    value = F.col("value")
-    sample = F.struct(
-        F.col("ts_us").alias("first_ts_us"), value.alias("first_value"), F.col("ts_us").alias("last_ts_us"),
-        value.alias("last_value"), F.lit(1).alias("n"), F.lit(0.0).alias("resets"),
-    )
     parsed = S.parse_samples(samples).withColumn("at", F.timestamp_micros(F.col("ts_us") - 1)).withWatermark("at", watermark)
-    steps = parsed.groupBy("metric", "lkey", F.window("at", f"{step_s} seconds").alias("w")).agg(
-        _merged(F.collect_set(sample)).alias("summary")
-    )
-    ranges = steps.groupBy("metric", "lkey", F.window("w", f"{range_s} seconds", f"{step_s} seconds").alias("range")).agg(
-        _merged(F.collect_list("summary")).alias("summary")
+    windows = parsed.groupBy("metric", "lkey", F.window("at", f"{3 * range_s} seconds", f"{2 * range_s} seconds").alias("w")).agg(
+        F.array_sort(F.collect_set(F.struct("ts_us", "value"))).alias("samples")
     )
-    k = F.unix_seconds("range.end") / F.lit(step_s)
-    ends = ranges.select("metric", "lkey", k.cast("long").alias("k"), "summary.*")
+    step_of = lambda seconds: (seconds / F.lit(step_s)).cast("long")
+    steps = F.sequence(step_of(F.unix_seconds("w.start") + F.lit(range_s)) + 1, step_of(F.unix_seconds("w.end")))
+    ends = windows.select("metric", "lkey", F.inline(_range_ends(F.col("samples"), steps, range_s * S.SECOND, step_s * S.SECOND)))
     grid = S.Grid(0, step_s * S.SECOND, F.lit(None).cast("long"))
     rates = S.extrapolated_increase(ends, grid, range_s).withColumn("value", F.col("value") / F.lit(float(range_s)))
     return _start(_labelled(rates), out, checkpoint, trigger)

@@ -81,3 +81,17 @@ def test_rollup_writes_each_window_once(spark, replay):
         assert math.isclose(r["count"] if r["metric_type"] == "ms" else r["value"], value)
         assert r["metric_type"] != "ms" or math.isclose(r["sum"], total)
     assert len(want) * 0.7 < spark.read.parquet(out).count() < len(want)
+
+
+def test_a_sample_is_not_copied_into_every_step_of_its_range(spark, replay):
+    rows = [("requests", '{host="a"}', T0 + timedelta(seconds=at), float(at)) for at in range(0, 3600, 15)]
+    runs = []
+
+    def start(samples, out, checkpoint):
+        runs.append(SM.start_counter_rate(samples, out, checkpoint, watermark="3 minutes"))
+        return runs[-1]
+
+    out, _ = replay(rows, SAMPLES, start)
+    kept = sum(state["numRowsUpdated"] for run in runs for batch in run.recentProgress for state in batch["stateOperators"])
+    assert 0 < kept < len(rows)
+    assert spark.read.parquet(out).count() > 150
