@@ -12,7 +12,8 @@ fingerprints therefore estimates it; with 128 samples the standard error is
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -84,23 +85,39 @@ class Sampler:
         return marks.astype(np.uint16).view(np.int16)
 
 
-def add_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprint", samples: int = SAMPLES) -> DataFrame:
+def add_fingerprints(
+    df: DataFrame, text: str = "text", name: str = "fingerprint", samples: int = SAMPLES,
+    read: Callable[[Any], bytes | None] | None = None, keep: Callable[[bytes | None], bytes | None] | None = None,
+) -> DataFrame:
     """Adds the fingerprint of a text column, an array of small integers.
 
     Words are parted by white space; only A-Z are lower-cased. Equal texts have
     equal fingerprints. Null, empty and blank texts share one that no other
     text has. An input column called ``name`` is replaced, and rows keep their order.
+
+    ``read`` makes the text from a value that isn't one yet. With ``keep`` its
+    result takes the text's place in the column, so that no whole text goes on.
     """
-    rows = df.select(*replaced(df, [name]), F.col(f"`{text}`").cast("binary").alias("_bytes"))
-    schema = rows.drop("_bytes").withColumn(name, F.lit(None).cast("array<smallint>")).schema
+    value = F.col(f"`{text}`")
+    rows = df.select(*replaced(df, [name, text] if keep else [name]), (value if read else value.cast("binary")).alias("_value"))
+    schema = rows.drop("_value")
+    if keep:
+        schema = schema.withColumn(text, F.lit(None).cast("binary"))
+    schema = schema.withColumn(name, F.lit(None).cast("array<smallint>")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(samples)
         for batch in batches:
-            marks = [sampler.fingerprint(x.as_py()) for x in batch.column(batch.num_columns - 1)]
+            marks, kept = [], []
+            for x in batch.column(batch.num_columns - 1):
+                found = read(x.as_py()) if read else x.as_py()
+                marks.append(sampler.fingerprint(found))
+                if keep:
+                    kept.append(keep(found))
             flat = pa.array(np.concatenate(marks) if marks else np.empty(0, dtype=np.int16))
             ends = pa.array(np.arange(len(marks) + 1, dtype=np.int32) * samples)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(ends, flat)], names=schema.names)
+            columns = [*batch.columns[:-1], *([pa.array(kept, pa.binary())] if keep else []), pa.ListArray.from_arrays(ends, flat)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return rows.mapInArrow(run, schema)
 

@@ -1,5 +1,6 @@
 """Fingerprints against the exact generalised Jaccard similarity."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -37,3 +38,12 @@ def test_odd_texts_and_columns(spark):
     near = {(r["a"], r["id"]): r["near"] for r in one.select("a", "id", likeness("x", "fingerprint").alias("near")).collect()}
     assert near[0, 1] == near[3, 4] == 1 and near[0, 3] == near[3, 8] == 0 and near[6, 7] > 0.95 and 0.3 < near[3, 5] < 0.7
     assert add_fingerprints(df.limit(0)).count() == 0
+
+
+def test_texts_can_arrive_and_stay_compressed(spark):
+    texts = ["one two two three", "", "Größe und Gewicht"]
+    df = spark.createDataFrame([(i, t, zlib.compress(t.encode())) for i, t in enumerate(texts)], "id int, text string, small binary")
+    plain = {r.id: r.fingerprint for r in add_fingerprints(df).collect()}
+    rows = add_fingerprints(df.drop("text"), "small", read=zlib.decompress, keep=lambda t: t[:3]).collect()
+    assert {r.id: r.fingerprint for r in rows} == plain
+    assert {r.id: bytes(r.small) for r in rows} == {i: t.encode()[:3] for i, t in enumerate(texts)}
