@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from ferrule.operators import alerts
 from ferrule.operators import series as S
 
 T0 = datetime(2024, 3, 18, tzinfo=timezone.utc)
@@ -142,6 +143,15 @@ def test_longer_tables_get_more_tasks_instead_of_larger_ones(spark, monkeypatch)
         assert operator(S.numbered(s), S.Grid.over(s), 60).rdd.getNumPartitions() == 10
 
 
+def test_alert_rules_sort_no_labels_and_get_more_tasks_for_longer_tables(spark, monkeypatch):
+    monkeypatch.setattr(S, "_TASK_ROWS", 10)
+    data = [("up", f'{{instance="h{host}"}}', T0 + timedelta(seconds=15 * at), 0.0) for host in range(5) for at in range(39)]
+    states = alerts.evaluate_all(S.parse_samples(spark.createDataFrame(data, "metric string, labels string, ts timestamp, value double")))
+    rows = _window_rows(states)
+    assert rows and not [r for r in rows if "array" in r or "string,string" in r]
+    assert states.rdd.getNumPartitions() == 20
+
+
 def test_labels_parsed_once_are_those_parsed_with_every_sample(spark):
     texts = (None, "{}", '{a="1",b="2"}', '{b="2",a="1"}', '{a="1",b="2"}')
     data = [("m", labels, T0 + timedelta(seconds=at), float(at)) for at, labels in enumerate(texts)]
