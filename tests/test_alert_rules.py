@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.labels import label_key
 from ferrule.operators import alerts, relabel
 from ferrule.operators import series as S
+from ferrule.plans import telemetry
 
 START = datetime(2024, 3, 18, tzinfo=timezone.utc)
 SCHEMA = "metric string, labels string, ts timestamp, value double"
@@ -48,6 +49,14 @@ def test_one_host_down_among_three_stays_one_alert(spark):
     assert {r["labels"]["instance"] for r in firing.collect()} == {"h2:9100"}
 
 
+def test_inhibition_evaluates_the_rules_once(spark, tmp_path):
+    samples(spark, installation(sick=True), 5).write.parquet(f"{tmp_path}/metric_samples.parquet")
+    kept = telemetry.inhibit_alerts(spark, str(tmp_path))
+    # Alert states come from windows; what is left reads their stored rows.
+    assert "Window" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "NodeDown" in {r["alertname"] for r in kept.collect()}
+
+
 def test_a_nan_sample_spoils_only_ranges_that_hold_it(spark):
     at = 600
     counter = samples(spark, [("c", "{}", lambda s: float("nan") if s == at else 2 * s)])
